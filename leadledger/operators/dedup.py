@@ -5,10 +5,12 @@ except the technical ids and the order column. Of each group only the row
 with the smallest order value survives, with its own ids. This one hash
 aggregation also removes exact copies, so a cleaner shuffles once.
 
-At scale: the aggregation groups by all value columns, so partial
-aggregation on the map side already collapses copies that sit in the same
-input split; groups are duplicate sets and stay small even when one contact
-or owner holds a large share of the rows.
+At scale: the aggregation groups by all value columns and keeps the winner
+with ``min_by`` (a hash aggregate with a map-side partial step), so copies
+that sit in the same input split collapse before the shuffle. Even a
+duplicate group holding a large share of all rows reaches the reducer as
+one partial row per task, never as one huge sorted group. A window with
+``row_number`` would shuffle and sort every copy instead.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ def keep_first(df: DataFrame, ignore: Sequence[str], order_col: str = "row_seq")
     """One row per group of rows equal outside ``ignore``; smallest ``order_col`` wins."""
     keys = value_columns(df, ignore, order_col)
     carried = [order_col] + [c for c in ignore if c in df.columns]
-    first = F.min(F.struct(*[F.col(c) for c in carried])).alias("_first")
+    first = F.min_by(F.struct(*[F.col(c) for c in carried]), F.col(order_col)).alias("_first")
     grouped = df.groupBy(*keys).agg(first)
     return grouped.select(
         *[F.col(f"_first.{c}").alias(c) if c in carried else F.col(c) for c in df.columns]
@@ -48,7 +50,7 @@ def duplicate_groups(
     ``distinct_of`` is counted distinct within each group (non-null values).
     """
     keys = value_columns(df, ignore, order_col)
-    first = F.min(F.struct(F.col(order_col), F.col(id_col))).alias("_first")
+    first = F.min_by(F.struct(F.col(order_col), F.col(id_col)), F.col(order_col)).alias("_first")
     grouped = df.groupBy(*keys).agg(
         first,
         F.count(F.lit(1)).alias("group_rows"),

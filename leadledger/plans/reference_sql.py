@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) that states what each query returns.
 
-The ``.sql`` files beside this module are plain queries over the raw export
-tables (``crm_calls``, ``crm_contacts``, ``crm_deals``, ``ad_spend``). A
+The ``.sql`` files of the package (each beside the code of its query) are
+plain queries over the raw export tables (``crm_calls``, ``crm_contacts``, ``crm_deals``, ``ad_spend``). A
 first line ``-- uses: a, b`` names other files whose results the query reads
 as relations; :func:`reference_sql` inlines them as common table
 expressions, so the returned text is one self-contained statement. The test
@@ -12,11 +12,15 @@ from __future__ import annotations
 
 from pathlib import Path
 
-_HERE = Path(__file__).parent
+_PACKAGE = Path(__file__).resolve().parents[1]
+
+
+def _files() -> dict[str, Path]:
+    return {p.stem: p for p in _PACKAGE.rglob("*.sql")}
 
 
 def _text(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text(encoding="utf-8")
+    return _files()[name].read_text(encoding="utf-8")
 
 
 def _uses(text: str) -> list[str]:
@@ -36,7 +40,7 @@ def _ordered_dependencies(name: str, seen: list[str]) -> list[str]:
 
 def available() -> list[str]:
     """Names of the queries that have reference SQL."""
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    return sorted(_files())
 
 
 def reference_sql(name: str) -> str:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leadledger.functions import pct
 from leadledger.operators.aggregates import (
@@ -20,6 +21,12 @@ from leadledger.operators.aggregates import (
 )
 from leadledger.schemas import MONEY
 
+# Stored per-month deal counts kept by the streaming counter.
+MONTH_COUNTS = T.StructType([
+    T.StructField("month", T.DateType()),
+    T.StructField("deals", T.LongType()),
+])
+
 
 def monthly_deal_counts(deals: DataFrame) -> DataFrame:
     """Deals created per calendar month, empty months as 0."""
@@ -27,6 +34,16 @@ def monthly_deal_counts(deals: DataFrame) -> DataFrame:
     return counts.select(F.last_day("month").alias("month_end"), F.col("deals").cast("bigint"))
 
 
+def monthly_totals_to_calendar(per_month: DataFrame) -> DataFrame:
+    """Stored (month, deals) counts -> one row per calendar month, empty months as 0."""
+    calendar = month_calendar(per_month, "month")
+    joined = calendar.join(per_month, "month", "left")
+    return joined.select(
+        F.last_day("month").alias("month_end"),
+        F.coalesce(F.col("deals"), F.lit(0)).cast("bigint").alias("deals"),
+    )
+
+
 def monthly_new_contacts(contacts: DataFrame) -> DataFrame:
     """New contacts per calendar month, empty months as 0."""
     counts = monthly_counts(contacts, "created_time", [F.count(F.lit(1)).alias("contacts")])

@@ -8,6 +8,9 @@ write tables put them under the session's shared checkpoint folder
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leadledger.plans import (
@@ -20,8 +23,12 @@ from leadledger.plans import (
     response_time,
     timeseries,
 )
+from leadledger.operators.upsert import read_stored
+from leadledger.schemas import CLEAN_CALLS, CLEAN_DEALS, RAW_DEALS
 from leadledger.session import output_dir
-from leadledger.sources import tables
+from leadledger.sources import csv, tables
+from leadledger.streaming import cleaners
+from leadledger.plans.timeseries import MONTH_COUNTS
 
 
 def _calls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -302,3 +309,59 @@ def approx_kpi_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_median_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approximate.approx_median_profile(_deals(spark, tables_dir), _calls(spark, tables_dir),
                                              _spend(spark, tables_dir))
+
+
+# Streams: each runs over the exports present in ``tables_dir`` until they are
+# all processed (available-now trigger); rerunning resumes from its checkpoint.
+
+
+def _stream_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
+    tag = hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:12]
+    return output_dir(spark, name, tag)
+
+
+def stream_clean_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = _stream_dir(spark, "stream_clean_calls", tables_dir)
+    table = os.path.join(base, "calls")
+    query = cleaners.clean_calls_stream(spark, tables_dir, table, os.path.join(base, "checkpoint"))
+    query.awaitTermination()
+    return read_stored(spark, table, CLEAN_CALLS)
+
+
+def stream_spend_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = _stream_dir(spark, "stream_spend_dedup", tables_dir)
+    table = os.path.join(base, "spend")
+    query = cleaners.spend_dedup_stream(spark, tables_dir, table, os.path.join(base, "checkpoint"))
+    query.awaitTermination()
+    return cleaners.read_spend_table(spark, table)
+
+
+def stream_kpi_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = _stream_dir(spark, "stream_kpi_dashboard", tables_dir)
+    query = cleaners.kpi_dashboard_stream(spark, tables_dir, base, os.path.join(base, "checkpoint"))
+    query.awaitTermination()
+    return spark.read.parquet(os.path.join(base, "dashboard"))
+
+
+def stream_monthly_deal_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = _stream_dir(spark, "stream_monthly_deal_counts", tables_dir)
+    table = os.path.join(base, "months")
+    query = cleaners.monthly_deal_counts_stream(spark, tables_dir, table,
+                                                os.path.join(base, "checkpoint"))
+    query.awaitTermination()
+    return timeseries.monthly_totals_to_calendar(read_stored(spark, table, MONTH_COUNTS))
+
+
+# CSV exchange
+
+
+def csv_export_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = output_dir(spark, "csv_export_round_trip", "deals_csv")
+    csv.write_csv_folder(_deals(spark, tables_dir), path)
+    return csv.read_csv_table(spark, path, CLEAN_DEALS)
+
+
+def csv_null_token_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = output_dir(spark, "csv_null_token_reload", "raw_deals_csv")
+    csv.write_csv_folder(tables.read_raw_deals(spark, tables_dir), path)
+    return csv.read_csv_table(spark, path, RAW_DEALS)
