@@ -13,9 +13,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadledger.operators import upsert
 from leadledger.plans import audits, charts, cleaning, reports, timeseries
+from leadledger.schemas import CLEAN_DEALS, DEAL_IDS, RAW_TABLES, TABLE_LABELS
 from leadledger.sources.tables import read_raw
-from leadledger.schemas import RAW_TABLES, TABLE_LABELS
 
 CLEANERS = {
     "crm_calls": cleaning.clean_calls,
@@ -136,3 +137,21 @@ def full_analysis_job(spark: SparkSession, tables_dir: str, out_dir: str) -> Dat
         )
         index = row if index is None else index.unionByName(row)
     return index
+
+
+def merge_deals_export(spark: SparkSession, raw_export: DataFrame, table_path: str) -> None:
+    """Merge one raw deal export into the cleaned deals table at ``table_path``.
+
+    The table always equals a full clean of every row merged so far: the
+    export is typed and chronology-filtered like the batch cleaner, then
+    merged keep-first per duplicate group. Merging an export twice, or
+    rerunning a merge that stopped part-way, changes nothing.
+    """
+    typed = cleaning.type_deals(raw_export)
+    valid = typed.where(cleaning.chronology_ok(F.col("created_time"), F.col("closing_date")))
+    upsert.merge_rows(spark, valid, table_path, DEAL_IDS)
+
+
+def read_merged_deals(spark: SparkSession, table_path: str) -> DataFrame:
+    """The cleaned deals kept by :func:`merge_deals_export` (empty before any merge)."""
+    return upsert.read_stored(spark, table_path, CLEAN_DEALS)

@@ -63,12 +63,16 @@ def conversion_by_response_time(deals: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf("double")
-def _chi2_1dof_upper_tail(x: pd.Series) -> pd.Series:
+def _upper_tail(x: pd.Series) -> pd.Series:
     """P(X > x) for a chi-square variable with one degree of freedom."""
     return x.map(lambda v: None if v is None or pd.isna(v) else math.erfc(math.sqrt(v / 2.0)))
 
 
+def chi2_upper_tail(x: Column) -> Column:
+    """Upper-tail probability of a one-degree-of-freedom chi-square statistic."""
+    return F.pandas_udf(_upper_tail, "double")(x)
+
+
 def response_time_chi_square(deals: DataFrame) -> DataFrame:
     """Pearson chi-square (no continuity correction) of bucket x payment, 2x2."""
     b = response_bucket(F.col("sla"))
@@ -94,6 +98,6 @@ def response_time_chi_square(deals: DataFrame) -> DataFrame:
     with_stat = cells.select("*", chi.alias("chi_square"))
     return with_stat.select(
         "within_paid", "within_unpaid", "over_paid", "over_unpaid", "chi_square",
-        F.when(F.col("chi_square").isNotNull(), _chi2_1dof_upper_tail(F.col("chi_square")))
+        F.when(F.col("chi_square").isNotNull(), chi2_upper_tail(F.col("chi_square")))
         .alias("p_value"),
     )
