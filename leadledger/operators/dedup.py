@@ -6,8 +6,8 @@ with the smallest order value survives, with its own ids. This one hash
 aggregation also removes exact copies, so a cleaner shuffles once.
 
 At scale: the aggregation groups by all value columns and keeps the winner
-with ``min_by`` (a hash aggregate with a map-side partial step), so copies
-that sit in the same input split collapse before the shuffle. Even a
+with ``min_by`` (a sort-based aggregate with a map-side partial step), so
+copies that sit in the same input split collapse before the shuffle. Even a
 duplicate group holding a large share of all rows reaches the reducer as
 one partial row per task, never as one huge sorted group. A window with
 ``row_number`` would shuffle and sort every copy instead.
@@ -27,8 +27,22 @@ def value_columns(df: DataFrame, ignore: Sequence[str], order_col: str) -> list[
     return [c for c in df.columns if c not in skip]
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input has fewer splits than cores.
+
+    The keep-first aggregation sorts on the map side; an export stored as one
+    or two large Parquet row groups would otherwise be sorted by one or two
+    tasks. Inputs with enough splits (every large input) are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def keep_first(df: DataFrame, ignore: Sequence[str], order_col: str = "row_seq") -> DataFrame:
     """One row per group of rows equal outside ``ignore``; smallest ``order_col`` wins."""
+    df = spread_small_input(df)
     keys = value_columns(df, ignore, order_col)
     carried = [order_col] + [c for c in ignore if c in df.columns]
     first = F.min_by(F.struct(*[F.col(c) for c in carried]), F.col(order_col)).alias("_first")

@@ -18,6 +18,7 @@ from leadledger.plans import (
     audits,
     charts,
     cleaning,
+    growth,
     jobs,
     reports,
     response_time,
@@ -365,3 +366,15 @@ def csv_null_token_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = output_dir(spark, "csv_null_token_reload", "raw_deals_csv")
     csv.write_csv_folder(tables.read_raw_deals(spark, tables_dir), path)
     return csv.read_csv_table(spark, path, RAW_DEALS)
+
+
+# Unit economics and growth levers
+
+
+def ltv_to_cac(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return growth.ltv_to_cac(_enriched(spark, tables_dir), _spend(spark, tables_dir))
+
+
+def growth_hypotheses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return growth.growth_hypotheses(_contacts(spark, tables_dir), _enriched(spark, tables_dir),
+                                    _spend(spark, tables_dir))
