@@ -30,23 +30,38 @@ def value_columns(df: DataFrame, ignore: Sequence[str], order_col: str) -> list[
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Spread rows over all cores when the input has fewer splits than cores.
 
-    The keep-first aggregation sorts on the map side; an export stored as one
-    or two large Parquet row groups would otherwise be sorted by one or two
-    tasks. Inputs with enough splits (every large input) are left alone.
+    Typing and the keep-first aggregation (which sorts on the map side) are
+    the expensive steps; an export stored as one or two large Parquet row
+    groups would otherwise run them in one or two tasks. Inputs with enough
+    splits (every large input) are left alone. Call it on a scan: the split
+    count of a file scan is known without running anything.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    # Hash on the file-order column (unique per row) when there is one: an even
+    # spread without the sort that a round-robin repartition performs.
+    keys = ["row_seq"] if "row_seq" in df.columns else df.columns
+    return df.repartition(cores, *keys)
 
 
-def keep_first(df: DataFrame, ignore: Sequence[str], order_col: str = "row_seq") -> DataFrame:
-    """One row per group of rows equal outside ``ignore``; smallest ``order_col`` wins."""
-    df = spread_small_input(df)
+def keep_first(df: DataFrame, ignore: Sequence[str], order_col: str = "row_seq",
+               keep_group: Column | None = None) -> DataFrame:
+    """One row per group of rows equal outside ``ignore``; smallest ``order_col`` wins.
+
+    ``keep_group`` is an optional condition on value columns only (so it is
+    the same for every row of a group); groups failing it are dropped. It is
+    applied after the aggregation, as an aggregate of the group, which keeps
+    the optimiser from evaluating the typed columns a second time below it.
+    """
     keys = value_columns(df, ignore, order_col)
     carried = [order_col] + [c for c in ignore if c in df.columns]
-    first = F.min_by(F.struct(*[F.col(c) for c in carried]), F.col(order_col)).alias("_first")
-    grouped = df.groupBy(*keys).agg(first)
+    aggs = [F.min_by(F.struct(*[F.col(c) for c in carried]), F.col(order_col)).alias("_first")]
+    if keep_group is not None:
+        aggs.append(F.max(F.when(keep_group, F.lit(1)).otherwise(F.lit(0))).alias("_keep"))
+    grouped = df.groupBy(*keys).agg(*aggs)
+    if keep_group is not None:
+        grouped = grouped.where(F.col("_keep") == 1)
     return grouped.select(
         *[F.col(f"_first.{c}").alias(c) if c in carried else F.col(c) for c in df.columns]
     )

@@ -22,7 +22,7 @@ from leadledger.functions import (
     strip_text,
     whole_number_or_zero,
 )
-from leadledger.operators.dedup import keep_first
+from leadledger.operators.dedup import keep_first, spread_small_input
 from leadledger.schemas import (
     CALL_IDS,
     CALL_STATUS_DEFAULT,
@@ -71,7 +71,7 @@ def type_calls(raw: DataFrame) -> DataFrame:
 
 def clean_calls(raw: DataFrame) -> DataFrame:
     """Typed calls; hidden duplicates across call and contact ids removed."""
-    return keep_first(type_calls(raw), CALL_IDS)
+    return keep_first(type_calls(spread_small_input(raw)), CALL_IDS)
 
 
 def type_contacts(raw: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def type_contacts(raw: DataFrame) -> DataFrame:
 
 def clean_contacts(raw: DataFrame) -> DataFrame:
     """Typed contacts; rows equal but for the contact id collapse to the first."""
-    return keep_first(type_contacts(raw), CONTACT_IDS)
+    return keep_first(type_contacts(spread_small_input(raw)), CONTACT_IDS)
 
 
 def type_deals(raw: DataFrame) -> DataFrame:
@@ -126,10 +126,15 @@ def chronology_ok(created, closing):
 
 
 def clean_deals(raw: DataFrame) -> DataFrame:
-    """Typed deals closed no earlier than created, without duplicates."""
-    typed = type_deals(raw)
-    valid = typed.where(chronology_ok(F.col("created_time"), F.col("closing_date")))
-    return keep_first(valid, DEAL_IDS)
+    """Typed deals closed no earlier than created, without duplicates.
+
+    Both times are value columns, so every row of a duplicate group passes
+    or fails the chronology rule together: dropping failing groups after the
+    dedup gives the same rows as filtering first.
+    """
+    typed = type_deals(spread_small_input(raw))
+    return keep_first(typed, DEAL_IDS,
+                      keep_group=chronology_ok(F.col("created_time"), F.col("closing_date")))
 
 
 def type_spend(raw: DataFrame) -> DataFrame:
@@ -145,7 +150,7 @@ def type_spend(raw: DataFrame) -> DataFrame:
 
 def clean_spend(raw: DataFrame) -> DataFrame:
     """Typed spend lines as a set: exact repeats collapse into one."""
-    return type_spend(raw).distinct()
+    return type_spend(spread_small_input(raw)).distinct()
 
 
 def enrich_deals(deals: DataFrame) -> DataFrame:
