@@ -73,20 +73,27 @@ def duplicate_groups(
     id_col: str,
     order_col: str = "row_seq",
     distinct_of: Column | None = None,
+    keep_group: Column | None = None,
 ) -> DataFrame:
     """Groups with two or more rows: survivor, group size and rows removed.
 
-    ``distinct_of`` is counted distinct within each group (non-null values).
+    ``distinct_of`` is counted distinct within each group (non-null values);
+    ``keep_group`` drops groups as in :func:`keep_first`.
     """
     keys = value_columns(df, ignore, order_col)
     first = F.min_by(F.struct(F.col(order_col), F.col(id_col)), F.col(order_col)).alias("_first")
-    grouped = df.groupBy(*keys).agg(
+    aggs = [
         first,
         F.count(F.lit(1)).alias("group_rows"),
         F.count_distinct(distinct_of if distinct_of is not None else F.col(id_col)).alias(
             "distinct_values"
         ),
-    )
+    ]
+    if keep_group is not None:
+        aggs.append(F.max(F.when(keep_group, F.lit(1)).otherwise(F.lit(0))).alias("_keep"))
+    grouped = df.groupBy(*keys).agg(*aggs)
+    if keep_group is not None:
+        grouped = grouped.where(F.col("_keep") == 1)
     return grouped.where(F.col("group_rows") >= 2).select(
         F.col(f"_first.{order_col}").alias("survivor_row_seq"),
         F.col(f"_first.{id_col}").alias(f"survivor_{id_col}"),

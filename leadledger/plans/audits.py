@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.functions import iso_only, money_or_zero, parse_day_first, parse_money_text
-from leadledger.operators.dedup import duplicate_groups
+from leadledger.operators.dedup import duplicate_groups, spread_small_input
 from leadledger.plans.cleaning import chronology_ok, type_calls, type_deals
 from leadledger.schemas import CALL_IDS, DEAL_IDS, NULL_TOKENS, RAW_DATE_COLUMNS
 
@@ -113,9 +113,9 @@ def deals_chronology_rejects(raw_deals: DataFrame) -> DataFrame:
 
 def deal_hidden_duplicates(raw_deals: DataFrame) -> DataFrame:
     """Groups of typed, chronology-valid deals that dedup merges, with the survivor."""
-    typed = type_deals(raw_deals)
-    valid = typed.where(chronology_ok(F.col("created_time"), F.col("closing_date")))
-    groups = duplicate_groups(valid, DEAL_IDS, "deal_id")
+    typed = type_deals(spread_small_input(raw_deals))
+    groups = duplicate_groups(typed, DEAL_IDS, "deal_id",
+                              keep_group=chronology_ok(F.col("created_time"), F.col("closing_date")))
     return groups.select(
         "survivor_row_seq", "survivor_deal_id", "group_rows",
         F.col("distinct_values").alias("distinct_deal_ids"), "removed_rows",
@@ -124,7 +124,7 @@ def deal_hidden_duplicates(raw_deals: DataFrame) -> DataFrame:
 
 def call_hidden_duplicates(raw_calls: DataFrame) -> DataFrame:
     """Groups of typed calls that dedup merges across call ids and contacts."""
-    groups = duplicate_groups(type_calls(raw_calls), CALL_IDS, "call_id",
+    groups = duplicate_groups(type_calls(spread_small_input(raw_calls)), CALL_IDS, "call_id",
                               distinct_of=F.col("contact_id"))
     return groups.select(
         "survivor_row_seq", "survivor_call_id", "group_rows",

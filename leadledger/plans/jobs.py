@@ -9,6 +9,7 @@ the write cuts the lineage and each cleaned table is computed once.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from leadledger.plans import audits, charts, cleaning, reports, timeseries
 from leadledger.schemas import CLEAN_DEALS, DEAL_IDS, RAW_TABLES, TABLE_LABELS
 from leadledger.sources.tables import read_raw
 
+# Reports of a full run written at the same time.
+REPORT_WRITERS = 4
+
 CLEANERS = {
     "crm_calls": cleaning.clean_calls,
     "crm_contacts": cleaning.clean_contacts,
@@ -128,14 +132,22 @@ def full_analysis_job(spark: SparkSession, tables_dir: str, out_dir: str) -> Dat
     cleaned = read_cleaned(spark, out_dir)
     outputs = analysis_reports(cleaned["calls"], cleaned["contacts"], cleaned["deals"],
                                cleaned["spend"])
-    index = None
-    for name, df in outputs.items():
+
+    def write_report(item: tuple[str, DataFrame]) -> DataFrame:
+        name, df = item
         path = os.path.join(out_dir, "reports", name)
         written = write_table(df, path)
-        row = written.agg(F.count(F.lit(1)).alias("rows")).select(
+        return written.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("report_name"), "rows", F.lit(path).alias("path")
         )
-        index = row if index is None else index.unionByName(row)
+
+    # The reports are independent small jobs; submitting a few at once keeps
+    # the executors busy between the short stages of each.
+    with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
+        rows = list(pool.map(write_report, outputs.items()))
+    index = rows[0]
+    for row in rows[1:]:
+        index = index.unionByName(row)
     return index
 
 
