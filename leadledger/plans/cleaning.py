@@ -34,6 +34,7 @@ from leadledger.schemas import (
     PRODUCT_DEFAULT,
     SPEND_LABEL_DEFAULT,
     STAGE_DEFAULT,
+    STRIP_CHARS,
 )
 
 
@@ -201,3 +202,86 @@ def cleaning_report(pairs: list[tuple[str, DataFrame, DataFrame]]) -> DataFrame:
         deleted.cast("bigint").alias("rows_deleted"),
         drop.alias("drop_pct"),
     )
+
+
+# Header names of spreadsheet exports -> column names of the raw tables. Where
+# a list holds several headers, the first one present wins (``Created_Time``
+# over ``Created Time``; ``Created By`` stands in for a missing deal owner).
+EXPORT_HEADERS = {
+    "crm_calls": {
+        "call_id": ["Id"],
+        "contact_id": ["CONTACTID"],
+        "call_owner_name": ["Call Owner Name"],
+        "call_start_time": ["Call Start Time"],
+        "call_duration_seconds": ["Call Duration (in seconds)"],
+        "call_status": ["Call Status"],
+        "call_type": ["Call Type"],
+        "outgoing_call_status": ["Outgoing Call Status"],
+        "scheduled_in_crm": ["Scheduled in CRM"],
+        "dialled_number": ["Dialled Number"],
+        "tag": ["Tag"],
+    },
+    "crm_contacts": {
+        "contact_id": ["Id"],
+        "contact_owner_name": ["Contact Owner Name"],
+        "created_time": ["Created Time"],
+        "modified_time": ["Modified Time"],
+    },
+    "crm_deals": {
+        "deal_id": ["Id"],
+        "contact_name": ["Contact Name"],
+        "deal_owner_name": ["Deal Owner Name", "Created By"],
+        "created_by": ["Created By"],
+        "created_time": ["Created_Time", "Created Time"],
+        "closing_date": ["Closing Date"],
+        "stage": ["Stage"],
+        "quality": ["Quality"],
+        "lost_reason": ["Lost Reason"],
+        "source": ["Source"],
+        "campaign": ["Campaign"],
+        "content": ["Content"],
+        "term": ["Term"],
+        "page": ["Page"],
+        "product": ["Product"],
+        "education_type": ["Education Type"],
+        "payment_type": ["Payment Type"],
+        "city": ["City"],
+        "level_of_deutsch": ["Level of Deutsch"],
+        "course_duration": ["Course duration"],
+        "months_of_study": ["Months of study"],
+        "initial_amount_paid": ["Initial Amount Paid"],
+        "offer_total_amount": ["Offer Total Amount"],
+        "sla": ["SLA"],
+    },
+    "ad_spend": {
+        "spend_date": ["Date"],
+        "source": ["Source"],
+        "campaign": ["Campaign"],
+        "impressions": ["Impressions"],
+        "clicks": ["Clicks"],
+        "spend": ["Spend"],
+    },
+}
+
+
+def normalize_columns(df: DataFrame, headers: dict[str, list[str]]) -> DataFrame:
+    """Rename export headers to table columns.
+
+    Header names are compared after stripping white space. For each target
+    column the first listed header present is used; a target that is already
+    a column name is kept as it is; a target with no header becomes a null
+    text column. Columns that match no target pass through unchanged.
+    """
+    stripped = {c.strip(STRIP_CHARS): c for c in reversed(df.columns)}
+    used = set()
+    cols = []
+    for target, options in headers.items():
+        source = next((stripped[o] for o in [target, *options] if o in stripped), None)
+        if source is None:
+            cols.append(F.lit(None).cast("string").alias(target))
+        else:
+            cols.append(F.col(f"`{source}`").alias(target))
+            used.add(source)
+    alias_sources = {stripped[o] for opts in headers.values() for o in opts if o in stripped}
+    rest = [F.col(f"`{c}`") for c in df.columns if c not in used and c not in alias_sources]
+    return df.select(*cols, *rest)

@@ -105,3 +105,17 @@ def test_cleaning_report_counts(spark):
     empty = raw.limit(0)
     r0 = cleaning.cleaning_report([("calls", empty, cleaning.clean_calls(empty))]).collect()[0]
     assert (r0.rows_before, r0.drop_pct) == (0, 0.0)
+
+
+def test_export_headers_are_normalized(spark):
+    df = spark.createDataFrame(
+        [("1", "Anna", "01.07.2023", "02.07.2023 10:00", "x")],
+        "` Id ` string, `Created By` string, `Created Time` string, `Created_Time` string, extra string",
+    )
+    out = cleaning.normalize_columns(df, {"deal_id": ["Id"], "deal_owner_name": ["Deal Owner Name", "Created By"],
+                                          "created_time": ["Created_Time", "Created Time"],
+                                          "stage": ["Stage"]})
+    assert out.columns == ["deal_id", "deal_owner_name", "created_time", "stage", "extra"]
+    r = out.collect()[0]
+    assert (r.deal_id, r.deal_owner_name, r.created_time, r.stage, r.extra) == (
+        "1", "Anna", "02.07.2023 10:00", None, "x")
