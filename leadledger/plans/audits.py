@@ -55,22 +55,35 @@ def raw_null_token_audit(raws: dict[str, DataFrame]) -> DataFrame:
 
 
 def unparseable_dates_audit(raws: dict[str, DataFrame]) -> DataFrame:
-    """Per raw date column: filled cells, unreadable ones, ISO-only ones, parsed range."""
+    """Per raw date column: filled cells, unreadable ones, ISO-only ones, parsed range.
+
+    One aggregation pass per table covers all of its date columns.
+    """
     parts = []
-    for table, column in RAW_DATE_COLUMNS:
+    names = ("column_name", "non_null_cells", "unparseable_cells", "iso_cells", "min_time", "max_time")
+    for table in dict.fromkeys(t for t, _ in RAW_DATE_COLUMNS):
         if table not in raws:
             continue
-        text = F.col(column)
-        parsed = parse_day_first(text)
-        parts.append(
-            raws[table].agg(
-                F.count(text).alias("non_null_cells"),
-                F.count_if(text.isNotNull() & parsed.isNull()).alias("unparseable_cells"),
-                F.count_if(iso_only(text)).alias("iso_cells"),
-                F.min(parsed).alias("min_time"),
-                F.max(parsed).alias("max_time"),
-            ).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "*")
-        )
+        columns = [c for t, c in RAW_DATE_COLUMNS if t == table]
+        aggs = []
+        for c in columns:
+            text = F.col(c)
+            parsed = parse_day_first(text)
+            aggs += [
+                F.count(text).alias(f"{c}__filled"),
+                F.count_if(text.isNotNull() & parsed.isNull()).alias(f"{c}__bad"),
+                F.count_if(iso_only(text)).alias(f"{c}__iso"),
+                F.min(parsed).alias(f"{c}__min"),
+                F.max(parsed).alias(f"{c}__max"),
+            ]
+        one = raws[table].agg(*aggs)
+        rows = one.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias(names[0]), F.col(f"{c}__filled").alias(names[1]),
+                     F.col(f"{c}__bad").alias(names[2]), F.col(f"{c}__iso").alias(names[3]),
+                     F.col(f"{c}__min").alias(names[4]), F.col(f"{c}__max").alias(names[5]))
+            for c in columns
+        ])))
+        parts.append(rows.select(F.lit(table).alias("table_name"), *names))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
