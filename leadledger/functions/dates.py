@@ -34,7 +34,7 @@ def parse_day_first(text: Column) -> Column:
 
     def field(index) -> Column:
         idx = index if isinstance(index, Column) else F.lit(index)
-        return F.try_element_at(fields, idx).cast("int")
+        return F.try_element_at(fields, idx).try_cast("int")
 
     # Null unless the whole text has one of the two shapes.
     gate = F.when(text.rlike(SHAPE), F.lit(0))

@@ -23,8 +23,8 @@ WITHIN_SECONDS = 60 * 60
 def response_seconds(sla: Column) -> Column:
     """Seconds to first response from ``H:MM:SS``; null for other text."""
     h = F.regexp_extract(sla, SLA_PATTERN, 1).try_cast("bigint")
-    m = F.regexp_extract(sla, SLA_PATTERN, 2).cast("bigint")
-    s = F.regexp_extract(sla, SLA_PATTERN, 3).cast("bigint")
+    m = F.regexp_extract(sla, SLA_PATTERN, 2).try_cast("bigint")
+    s = F.regexp_extract(sla, SLA_PATTERN, 3).try_cast("bigint")
     return F.when(sla.rlike(SLA_PATTERN), h * 3600 + m * 60 + s)
 
 

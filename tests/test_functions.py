@@ -33,12 +33,12 @@ def test_day_first_then_iso_dates(spark):
     got = _one(spark, [
         "03.07.2023 10:15", "04.07.2023", "2023-07-03", "31.02.2024", "1.7.2023 9:05",
         "03.07.2023 10:15:30", "2023-07-03 08:00:01", "2024-13-01", "soon", "#N/A", None,
-        " 03.07.2023", "03/07/2023",
+        " 03.07.2023", "03/07/2023", "1..2023", "..:", "03.07.2023 25:00",
     ], parse_day_first)
     assert got == [
         dt.datetime(2023, 7, 3, 10, 15), dt.datetime(2023, 7, 4), dt.datetime(2023, 7, 3), None,
         dt.datetime(2023, 7, 1, 9, 5), dt.datetime(2023, 7, 3, 10, 15, 30),
-        dt.datetime(2023, 7, 3, 8, 0, 1), None, None, None, None, None, None,
+        dt.datetime(2023, 7, 3, 8, 0, 1), None, None, None, None, None, None, None, None, None,
     ]
 
 
