@@ -1,7 +1,7 @@
 """Command line: run one query over a folder of exports.
 
     python -m leadledger romi_by_source /data/crm_exports --out /data/reports/romi
-    spark-submit --py-files leadledger.zip -m leadledger full_analysis_run /data/crm_exports
+    spark-submit --py-files leadledger.zip leadledger/__main__.py full_analysis_run /data/crm_exports
 
 Without ``--out`` the result is shown; with it, written as Parquet (replacing
 an earlier result). ``python -m leadledger --list`` names every query.
