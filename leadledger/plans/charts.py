@@ -71,9 +71,10 @@ def top_managers_by_conversion(deals: DataFrame, k: int = 10) -> DataFrame:
 def quality_distribution(deals: DataFrame) -> DataFrame:
     """Deals and share per known lead quality grade."""
     graded = deals.where(F.col("quality").isNotNull())
-    n = graded.agg(F.count(F.lit(1))).scalar()
-    grouped = graded.groupBy("quality").agg(F.count(F.lit(1)).alias("deals"))
-    shared = grouped.withColumn("share_pct", pct(F.col("deals"), n))
+    grouped = graded.groupBy("quality").agg(F.count(F.lit(1)).alias("deals")).withColumn(
+        "_graded", graded.agg(F.count(F.lit(1))).scalar()
+    )
+    shared = grouped.withColumn("share_pct", pct(F.col("deals"), F.col("_graded")))
     return number_small(shared, [F.col("deals").desc(), F.col("quality").asc()]).select(
         "position", "quality", "deals", "share_pct"
     )

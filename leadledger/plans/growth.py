@@ -32,14 +32,13 @@ def _ratio(num: Column, den: Column) -> Column:
 
 def ltv_to_cac(deals: DataFrame, spend: DataFrame) -> DataFrame:
     """LTV, CAC and their ratio, per value basis (first payments, offer total)."""
-    total_spend = spend.agg(money_sum("spend")).scalar()
     paid = deals.where(F.col("is_paid"))
     one = paid.agg(
         F.count_distinct("deal_id").alias("buyers"),
         money_sum("initial_amount_paid").alias("revenue"),
         F.avg(F.col("offer_total_amount").cast("double")).alias("mean_offer"),
-    )
-    cac = _ratio(total_spend, F.col("buyers"))
+    ).withColumn("_spend", spend.agg(money_sum("spend")).scalar())
+    cac = _ratio(F.col("_spend"), F.col("buyers"))
     names = ("ltv_basis", "buyers", "ltv", "cac", "ltv_to_cac")
     first = _ratio(F.col("revenue"), F.col("buyers"))
     offer = F.col("mean_offer")
@@ -58,8 +57,6 @@ def growth_hypotheses(contacts: DataFrame, deals: DataFrame, spend: DataFrame,
     Rows: ``metric`` rows (value) and ``hypothesis`` rows (extra paid deals and
     extra revenue at the current average first payment).
     """
-    n_contacts = contacts.agg(F.count(F.lit(1))).scalar()
-    total_spend = spend.agg(money_sum("spend")).scalar()
     bucket = response_bucket(F.col("sla"))
     within, over = bucket == "within_60", bucket == "over_60"
     owners = conversion_by(deals.where(F.col("deal_owner_name").isNotNull()),
@@ -79,13 +76,20 @@ def growth_hypotheses(contacts: DataFrame, deals: DataFrame, spend: DataFrame,
         F.count(F.when(over, F.col("deal_id"))).alias("over_deals"),
         F.count_if(over & F.col("is_paid")).alias("over_paid"),
         F.count_if(is_lost(F.col("lost_reason"), F.col("stage"))).alias("lost"),
+    ).select(
+        "*",
+        contacts.agg(F.count(F.lit(1))).scalar().alias("_contacts"),
+        spend.agg(money_sum("spend")).scalar().alias("_spend"),
+        owner_gap.alias("_owner_gap"),
     )
+    n_contacts = F.col("_contacts")
+    total_spend = F.col("_spend")
     arpu = F.coalesce(F.col("arpu"), F.lit(0.0))
     conversion = pct(F.col("buyers"), F.col("leads"), 0.0)
     cr_within = _ratio(F.col("within_paid"), F.col("within_deals"))
     cr_over = _ratio(F.col("over_paid"), F.col("over_deals"))
     h1 = F.col("over_deals") * F.greatest(cr_within - cr_over, F.lit(0.0))
-    h2 = F.coalesce(owner_gap.cast("double"), F.lit(0.0))
+    h2 = F.coalesce(F.col("_owner_gap").cast("double"), F.lit(0.0))
     h3 = F.col("lost") * F.lit(lost_recovery_share) * conversion / 100.0
     names = ("row_kind", "name", "value", "extra_paid", "extra_revenue", "assumption")
     none = F.lit(None).cast("double")

@@ -56,16 +56,16 @@ def kpi_dashboard(deals: DataFrame, spend: DataFrame) -> DataFrame:
     Leads and buyers count distinct non-null deal ids; ARPU averages the
     first payment over paid rows. Ratios are 0 when the denominator is 0.
     """
-    total_spend = spend.agg(money_sum("spend")).scalar()
     per_deal = deals.agg(
         money_sum("initial_amount_paid").alias("revenue"),
         F.count_distinct("deal_id").alias("leads"),
         F.count_distinct(F.when(F.col("is_paid"), F.col("deal_id"))).alias("buyers"),
         F.sum(F.when(F.col("is_paid"), F.col("initial_amount_paid"))).alias("_paid_sum"),
         F.count_if(F.col("is_paid")).alias("_paid_rows"),
-    )
+    ).withColumn("_spend", spend.agg(money_sum("spend")).scalar())
     revenue = F.col("revenue")
     buyers = F.col("buyers")
+    total_spend = F.col("_spend")
     return per_deal.select(
         "revenue",
         total_spend.alias("spend"),
@@ -83,12 +83,11 @@ def kpi_dashboard(deals: DataFrame, spend: DataFrame) -> DataFrame:
 
 def sales_funnel(contacts: DataFrame, deals: DataFrame) -> DataFrame:
     """Contacts -> deals -> paid deals: three independent counts and step rates."""
-    n_contacts = contacts.agg(F.count(F.lit(1))).scalar()
     counts = deals.agg(
         F.count_distinct("deal_id").alias("deals"),
         F.count_distinct(F.when(F.col("is_paid"), F.col("deal_id"))).alias("paid"),
-    )
-    v1, v2, v3 = n_contacts, F.col("deals"), F.col("paid")
+    ).withColumn("_contacts", contacts.agg(F.count(F.lit(1))).scalar())
+    v1, v2, v3 = F.col("_contacts"), F.col("deals"), F.col("paid")
     names = ("step", "step_name", "volume", "pct_of_first", "pct_of_previous")
     rows = counts.select(
         _rows(
@@ -244,9 +243,9 @@ def lost_reasons(deals: DataFrame) -> DataFrame:
     are numbered with the distributed :func:`number_rows`.
     """
     lost = lost_deals(deals)
-    n_lost = lost.agg(F.count(F.lit(1))).scalar()
     grouped = lost.groupBy("lost_reason").agg(F.count(F.lit(1)).alias("deals"))
-    shared = grouped.withColumn("share_pct", round_half_even(pct(F.col("deals"), n_lost), 2))
+    with_total = grouped.withColumn("_lost", lost.agg(F.count(F.lit(1))).scalar())
+    shared = with_total.withColumn("share_pct", round_half_even(pct(F.col("deals"), F.col("_lost")), 2))
     return number_rows(
         shared, [F.col("deals").desc(), F.col("lost_reason").asc_nulls_last()]
     ).select("position", "lost_reason", "deals", "share_pct")
@@ -271,14 +270,16 @@ def manager_scorecard(contacts: DataFrame, deals: DataFrame) -> DataFrame:
         F.count_if(F.col("is_paid")).alias("sales"),
         money_sum("initial_amount_paid").alias("revenue"),
     )
-    total_revenue = owned.agg(money_sum("initial_amount_paid")).scalar()
-    all_contacts = contacts.agg(F.count(F.lit(1))).scalar()
     joined = per_owner.join(deal_side, "owner", "left").select(
         "owner",
         "contacts",
         F.coalesce("sales", F.lit(0).cast("bigint")).alias("sales"),
         F.coalesce("revenue", F.lit(0).cast(MONEY)).alias("revenue"),
+        owned.agg(money_sum("initial_amount_paid")).scalar().alias("_total_revenue"),
+        contacts.agg(F.count(F.lit(1))).scalar().alias("_all_contacts"),
     )
+    total_revenue = F.col("_total_revenue")
+    all_contacts = F.col("_all_contacts")
     contact_share = pct(F.col("contacts"), all_contacts)
     revenue_share = pct(F.col("revenue"), total_revenue, 0.0)
     detail = joined.select(
@@ -294,8 +295,17 @@ def manager_scorecard(contacts: DataFrame, deals: DataFrame) -> DataFrame:
         F.when(F.col("sales") > 0, _double(F.col("revenue")) / _double(F.col("sales")))
         .otherwise(F.lit(0.0)).alias("avg_check"),
         (revenue_share - contact_share).alias("efficiency"),
+        "_total_revenue",
+        "_all_contacts",
+    )
+    totals = joined.agg(
+        F.coalesce(F.sum("sales"), F.lit(0)).cast("bigint").alias("sales"),
+    ).select(
+        "sales",
+        owned.agg(money_sum("initial_amount_paid")).scalar().alias("_total_revenue"),
+        contacts.agg(F.count(F.lit(1))).scalar().alias("_all_contacts"),
     )
-    total = detail.agg(F.coalesce(F.sum("sales"), F.lit(0)).cast("bigint").alias("sales")).select(
+    total = totals.select(
         F.lit("total").alias("row_kind"),
         F.lit(None).cast("string").alias("owner"),
         F.lit(None).cast("string").alias("owner_label"),
@@ -310,7 +320,7 @@ def manager_scorecard(contacts: DataFrame, deals: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("efficiency"),
     )
     ordered = number_rows(
-        detail.unionByName(total),
+        detail.drop("_total_revenue", "_all_contacts").unionByName(total),
         [F.col("row_kind").asc(), F.col("revenue").desc(), F.col("owner").asc_nulls_last()],
     )
     return ordered.select(
@@ -357,9 +367,10 @@ def level_value_score(deals: DataFrame) -> DataFrame:
     The score multiplies the rounded share and conversion and is rounded again.
     Recognised levels come first by score, then 'Undefined', then the total.
     """
-    grouped = conversion_by(deals, [F.col("level_clean").alias("level")])
-    all_deals = deals.agg(F.count("deal_id")).scalar()
-    share = round_half_even(pct(F.col("deals"), all_deals), 2)
+    grouped = conversion_by(deals, [F.col("level_clean").alias("level")]).withColumn(
+        "_all_deals", deals.agg(F.count("deal_id")).scalar()
+    )
+    share = round_half_even(pct(F.col("deals"), F.col("_all_deals")), 2)
     detail = grouped.select(
         F.lit("detail").alias("row_kind"), "level", "deals", "paid", "conversion_pct",
         share.alias("lead_share_pct"),
@@ -456,9 +467,8 @@ def product_unit_economics(deals: DataFrame, spend: DataFrame) -> DataFrame:
     CAC is one global value: all spend over all buyers (0 without buyers).
     """
     paid = deals.where(F.col("is_paid"))
-    total_spend = spend.agg(money_sum("spend")).scalar()
-    all_buyers = paid.agg(F.count("deal_id")).scalar()
-    cac = F.when(all_buyers > 0, _double(total_spend) / _double(all_buyers)).otherwise(F.lit(0.0))
+    all_buyers = F.col("_all_buyers")
+    cac = F.when(all_buyers > 0, _double(F.col("_spend")) / _double(all_buyers)).otherwise(F.lit(0.0))
 
     def measures() -> list[Column]:
         return [
@@ -480,9 +490,12 @@ def product_unit_economics(deals: DataFrame, spend: DataFrame) -> DataFrame:
     total = paid.agg(*measures()).select(
         F.lit("total").alias("row_kind"), F.lit(None).cast("string").alias("product"), "*"
     )
-    with_cac = detail.unionByName(total).select(
-        "*", cac.alias("cac"), (F.col("avg_first_payment") - cac).alias("margin")
-    )
+    both = detail.unionByName(total).select(
+        "*",
+        spend.agg(money_sum("spend")).scalar().alias("_spend"),
+        paid.agg(F.count("deal_id")).scalar().alias("_all_buyers"),
+    ).withColumn("cac", cac)
+    with_cac = both.withColumn("margin", F.col("avg_first_payment") - F.col("cac"))
     ordered = number_rows(
         with_cac,
         [F.col("row_kind").asc(), F.col("buyers").desc(), F.col("product").asc_nulls_last()],
@@ -509,14 +522,16 @@ def call_p99(calls: DataFrame, q: float = CALL_QUANTILE) -> Column:
 def trim_call_outliers(calls: DataFrame, floor: int = MIN_CALL_SECONDS,
                        q: float = CALL_QUANTILE) -> DataFrame:
     """Normal calls: ``floor <= duration <= p99``, all columns unchanged."""
-    p99 = call_p99(calls, q)
     d = F.col("duration_seconds")
-    return calls.where((d >= floor) & (d <= p99))
+    bound = calls.withColumn("_p99", call_p99(calls, q))
+    return bound.where((d >= floor) & (d <= F.col("_p99"))).drop("_p99")
 
 
 def duration_segments(calls: DataFrame, upper: Column, floor: int = MIN_CALL_SECONDS) -> DataFrame:
     """All, short, long and normal calls around ``floor`` and the ``upper`` cut."""
     d = F.col("duration_seconds")
+    calls = calls.withColumn("_upper", upper)
+    upper = F.col("_upper")
     normal = (d >= floor) & (d <= upper)
     agg = calls.agg(
         F.count(F.lit(1)).alias("n"),
@@ -524,7 +539,9 @@ def duration_segments(calls: DataFrame, upper: Column, floor: int = MIN_CALL_SEC
         F.count_if(d > upper).alias("long"),
         F.count_if(normal).alias("normal"),
         F.avg(F.when(normal, d.cast("double"))).alias("normal_mean"),
+        F.max(upper).alias("_upper"),
     )
+    upper = F.col("_upper")
     n = F.col("n")
 
     def share(x: Column) -> Column:
@@ -558,8 +575,9 @@ def call_duration_segments(calls: DataFrame, floor: int = MIN_CALL_SECONDS,
 def call_activity_by_owner(calls: DataFrame, floor: int = MIN_CALL_SECONDS,
                            q: float = CALL_QUANTILE) -> DataFrame:
     """Per call owner: calls, attended calls, normal-length calls and talk time."""
-    p99 = call_p99(calls, q)
     d = F.col("duration_seconds")
+    calls = calls.withColumn("_p99", call_p99(calls, q))
+    p99 = F.col("_p99")
     grouped = calls.groupBy(F.col("call_owner_name").alias("owner")).agg(
         F.count(F.lit(1)).alias("calls"),
         F.count_if(F.col("call_status") == "Attended").alias("attended"),
