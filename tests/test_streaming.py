@@ -120,3 +120,37 @@ def test_merging_ranges_in_any_order_and_twice(spark, odd_tables, scratch_dir):
         merge_rows(spark, piece, table, DEAL_IDS)
     expected = cleaning.clean_deals(raw)
     assert_same_rows(read_stored(spark, table, CLEAN_DEALS).collect(), expected.collect(), "deals")
+
+
+def test_spend_and_dashboard_streams_survive_a_restart(spark, odd_tables, scratch_dir):
+    staging = os.path.join(scratch_dir, "staging")
+    folder = os.path.join(scratch_dir, "exports")
+    os.makedirs(staging)
+    os.makedirs(folder)
+    deal_files = _split_export(odd_tables, "crm_deals", staging, 2, [1, 0])
+    spend_files = _split_export(odd_tables, "ad_spend", staging, 2, [1, 0])
+    spend_table = os.path.join(scratch_dir, "spend")
+    out = os.path.join(scratch_dir, "out")
+
+    def arrive(paths):
+        for p in paths:
+            os.link(p, os.path.join(folder, os.path.basename(p)))
+
+    def run_both():
+        cleaners.spend_dedup_stream(spark, folder, spend_table, os.path.join(scratch_dir, "cp_spend"),
+                                    max_files_per_trigger=1).awaitTermination()
+        cleaners.kpi_dashboard_stream(spark, folder, out, os.path.join(scratch_dir, "cp_kpi"),
+                                      max_files_per_trigger=1).awaitTermination()
+
+    arrive([deal_files[0], spend_files[0]])
+    run_both()
+    arrive([deal_files[1], spend_files[1]])
+    run_both()
+    run_both()  # nothing new: nothing changes
+    got_spend = cleaners.read_spend_table(spark, spend_table)
+    expected_spend = cleaning.clean_spend(read_raw(spark, odd_tables, "ad_spend"))
+    assert got_spend.count() == expected_spend.count()
+    assert_same_rows(got_spend.collect(), expected_spend.collect(), "spend")
+    deals = cleaning.enrich_deals(cleaning.clean_deals(read_raw(spark, odd_tables, "crm_deals")))
+    got = spark.read.parquet(os.path.join(out, "dashboard"))
+    assert_same_rows(got.collect(), reports.kpi_dashboard(deals, expected_spend).collect(), "dashboard")
