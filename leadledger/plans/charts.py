@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.operators.aggregates import conversion_by, money_sum
-from leadledger.operators.ordering import number_small, top_k
+from leadledger.operators.ordering import number_rows, number_small, top_k
 from leadledger.functions import pct
 from leadledger.plans.reports import geo_report, level_value_score, romi_by_source, source_money
 
@@ -75,7 +75,7 @@ def quality_distribution(deals: DataFrame) -> DataFrame:
         "_graded", graded.agg(F.count(F.lit(1))).scalar()
     )
     shared = grouped.withColumn("share_pct", pct(F.col("deals"), F.col("_graded")))
-    return number_small(shared, [F.col("deals").desc(), F.col("quality").asc()]).select(
+    return number_rows(shared, [F.col("deals").desc(), F.col("quality").asc()]).select(
         "position", "quality", "deals", "share_pct"
     )
 
