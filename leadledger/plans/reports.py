@@ -251,6 +251,35 @@ def lost_reasons(deals: DataFrame) -> DataFrame:
     ).select("position", "lost_reason", "deals", "share_pct")
 
 
+# --------------------------------------------------------------------------
+# Time to close
+
+
+def deal_stage_durations(deals: DataFrame) -> DataFrame:
+    """Per pipeline stage and deal owner: how long deals take to close, and what is still open.
+
+    A deal is closed when it has both a creation and a closing date; its time
+    to close is counted in whole calendar days. Whole days keep the exact
+    median's value -> count map bounded by the number of distinct day counts
+    (a few thousand), however many deals one stage or owner holds. Deals
+    without a closing date are open; the oldest open creation date per group
+    points at stuck deals. Stage and owner are the exact texts, nulls kept as
+    their own groups.
+    """
+    closed = F.col("created_time").isNotNull() & F.col("closing_date").isNotNull()
+    days = F.when(closed, F.datediff(F.to_date("closing_date"), F.to_date("created_time")))
+    is_open = F.col("closing_date").isNull()
+    return deals.groupBy("stage", F.col("deal_owner_name").alias("owner")).agg(
+        F.count(F.lit(1)).alias("deals"),
+        F.count(days).alias("closed_deals"),
+        F.avg(days).alias("mean_days_to_close"),
+        F.median(days).alias("median_days_to_close"),
+        F.max(days).alias("max_days_to_close"),
+        F.count(F.when(is_open, F.lit(1))).alias("open_deals"),
+        F.min(F.when(is_open, F.col("created_time"))).alias("oldest_open_created"),
+    )
+
+
 # --------------------------------------------------------------------------
 # Managers
 

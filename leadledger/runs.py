@@ -165,6 +165,10 @@ def lost_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.lost_deals(_deals(spark, tables_dir))
 
 
+def deal_stage_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.deal_stage_durations(_deals(spark, tables_dir))
+
+
 def geo_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.geo_report(_enriched(spark, tables_dir))
 

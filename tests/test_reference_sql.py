@@ -49,6 +49,7 @@ ODD = [
     "romi_by_source", "manager_scorecard", "geo_report", "level_value_score", "numeric_profile",
     "call_duration_segments", "raw_null_token_audit", "money_text_audit", "deal_hidden_duplicates",
     "call_hidden_duplicates", "lost_reasons", "monthly_romi", "product_unit_economics",
+    "deal_stage_durations",
 ]
 
 

@@ -144,3 +144,40 @@ def test_positions_are_distributed_and_dense(spark):
     got = number_rows(df, [F.col("v").desc()]).orderBy("position").collect()
     assert [r.position for r in got] == list(range(1, 1001))
     assert [r.v for r in got] == sorted((r.v for r in got), reverse=True)
+
+
+def test_stage_durations_match_brute_force(spark):
+    # Made-up deals: null stage and owner, a missing creation date, a close
+    # under 24 hours that still crosses midnight, and open deals.
+    deals = _deals(spark, [
+        {"stage": "New", "deal_owner_name": "A", "created_time": "01.07.2023 23:00", "closing_date": "02.07.2023"},
+        {"stage": "New", "deal_owner_name": "A", "created_time": "01.07.2023 10:00", "closing_date": "11.07.2023"},
+        {"stage": "New", "deal_owner_name": "A", "created_time": "05.07.2023 10:00"},
+        {"stage": "New", "deal_owner_name": "A", "created_time": "03.07.2023 09:00"},
+        {"stage": "New", "deal_owner_name": None, "created_time": "03.07.2023 10:00", "closing_date": "04.07.2023"},
+        {"stage": None, "deal_owner_name": "A", "closing_date": "04.07.2023"},
+    ])
+    rows = deals.select("stage", "deal_owner_name", "created_time", "closing_date").collect()
+    expected = {}
+    for r in rows:
+        g = expected.setdefault((r.stage, r.deal_owner_name), {"deals": 0, "days": [], "open": []})
+        g["deals"] += 1
+        if r.created_time is not None and r.closing_date is not None:
+            g["days"].append((r.closing_date.date() - r.created_time.date()).days)
+        if r.closing_date is None:
+            g["open"].append(r.created_time)
+    got = {(r.stage, r.owner): r for r in reports.deal_stage_durations(deals).collect()}
+    assert set(got) == set(expected)
+    for key, g in expected.items():
+        r, days = got[key], sorted(g["days"])
+        assert (r.deals, r.closed_deals, r.open_deals) == (g["deals"], len(days), len(g["open"]))
+        if days:
+            mid = (days[(len(days) - 1) // 2] + days[len(days) // 2]) / 2
+            assert (r.mean_days_to_close, r.median_days_to_close, r.max_days_to_close) == (
+                pytest.approx(sum(days) / len(days)), pytest.approx(mid), max(days))
+        else:
+            assert r.mean_days_to_close is None and r.max_days_to_close is None
+        opened = [t for t in g["open"] if t is not None]
+        assert r.oldest_open_created == (min(opened) if opened else None)
+    assert got[("New", "A")].median_days_to_close == pytest.approx(5.5)
+    assert got[("New", None)].max_days_to_close == 1
