@@ -2,43 +2,45 @@
 
 Reports are small aggregates, but some (free-text lost reasons, raw money
 texts) grow with the data. :func:`number_rows` therefore numbers rows without
-pulling them into one task: a range-partitioned sort, a count per sorted
-partition, and a running offset over those counts (one row per partition).
+pulling them into one task: a range-partitioned sort that is stored once, and
+a running offset over the row counts of its partitions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOW_BITS = 1 << 33  # monotonically_increasing_id keeps the row index in 33 bits
+from leadledger.session import checkpoint_dir
 
+_ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
-def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+
+def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position",
+                kind: str = "int") -> DataFrame:
     """Add ``name`` = 1, 2, ... following ``order`` (which must be a total order).
 
-    Distributed: each sorted partition numbers its rows locally; offsets come
-    from a per-partition count table that is tiny and broadcast.
+    The sorted rows are stored in the shared checkpoint folder together with their
+    partition and row index. Sorting again could cut the partitions elsewhere, so both
+    the counts and the positions come from these stored rows. One count per partition
+    goes to the driver. ``kind`` is the type of the positions.
     """
-    sorted_rows = (
+    checkpoint_dir(df.sparkSession)
+    stored = (
         df.orderBy(*order)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_local", F.monotonically_increasing_id())
-    )
-    counts = sorted_rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"),
-    )
-    numbered = sorted_rows.join(F.broadcast(offsets), "_pid")
-    local_index = F.col("_local") - F.col("_pid").cast("bigint") * F.lit(_LOW_BITS)
-    return numbered.select(
-        (F.coalesce(F.col("_offset"), F.lit(0)) + local_index + 1).cast("int").alias(name),
-        *[F.col(c) for c in df.columns],
+        .withColumn("_row_index", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
+    partition = F.shiftright("_row_index", _ROW_BITS)
+    counts = dict(stored.groupBy(partition.alias("part")).count().collect())
+    sizes = [counts.get(i, 0) for i in range(max(counts, default=0) + 1)]
+    # What stands before each partition, less the partition's own bits of the row index.
+    shifts = [before - (i << _ROW_BITS) for i, before in enumerate(accumulate([0, *sizes[:-1]]))]
+    position = F.col("_row_index") + F.get(F.lit(shifts), partition.cast("int")) + 1
+    return stored.select(position.cast(kind).alias(name), *[F.col(f"`{c}`") for c in df.columns])
 
 
 def number_small(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
