@@ -261,10 +261,14 @@ def piece_ids(text: Column, model: bytes) -> Column:
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(model)
         for batch in batches:
-            found = [s for texts in text_groups(batch) for s in codec.encode_all(texts)]
-            ends = np.cumsum([0, *(s.n_tokens for s in found)])
-            ids = np.array(",".join([s.ids for s in found if s.ids]).split(",") if ends[-1] else [], np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+            sizes, ids = [0], [np.zeros(0, np.int32)]
+            for texts in text_groups(batch):
+                found = codec.encode_all(texts)
+                sizes += [s.n_tokens for s in found]
+                if joined := ",".join([s.ids for s in found if s.ids]):
+                    ids.append(np.fromstring(joined, np.int32, sep=","))
+            yield pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()),
+                                           pa.array(np.concatenate(ids), pa.int32()))
 
     return encoded(text)
 
