@@ -17,9 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DAY_FIRST = r"\d{1,2}\.\d{1,2}\.\d{4}(?: \d{1,2}:\d{2}(?::\d{2})?)?"
-ISO = r"\d{4}-\d{2}-\d{2}(?: \d{2}:\d{2}(?::\d{2})?)?"
-SHAPE = f"^(?:{DAY_FIRST}|{ISO})$"
+DAY_FIRST = r"\d{1,2}\.\d{1,2}\.\d{4}(?: \d{1,2}:\d{2}(?::[0-5]\d)?)?"
+ISO = r"\d{4}-\d{2}-\d{2}(?: \d{2}:\d{2}(?::[0-5]\d)?)?"
+SHAPE = rf"^(?:{DAY_FIRST}|{ISO})\z"
 
 
 def _iso_shaped(text: Column) -> Column:

@@ -22,9 +22,9 @@ def money_or_zero(text: Column) -> Column:
 
 def whole_number_or_zero(text: Column) -> Column:
     """Text read as a decimal number, truncated toward zero; junk gives 0."""
-    return F.coalesce(
-        text.try_cast("decimal(38,6)").try_cast("bigint"), F.lit(0).cast("bigint")
-    )
+    # A decimal is rounded to its scale when read, so digits beyond the scale go first.
+    cut = F.regexp_replace(text, r"(\.\d{18})\d+", "$1")
+    return F.coalesce(cut.try_cast("decimal(38,18)").try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def integer_text(text: Column) -> Column:
@@ -58,7 +58,8 @@ def round_half_even(x: Column, digits: int) -> Column:
 
 
 def pct(num: Column, den: Column, on_zero: Column | float | None = None) -> Column:
-    """``num / den * 100`` as a double; ``on_zero`` when ``den`` is 0 or null."""
-    ratio = num.cast("double") / den.cast("double") * F.lit(100.0)
+    """``100 * num / den`` as a double; ``on_zero`` when ``den`` is 0 or null."""
+    # Multiplied first: whole numbers then keep exact halves for rounding.
+    ratio = F.lit(100.0) * num.cast("double") / den.cast("double")
     fallback = on_zero if isinstance(on_zero, Column) else F.lit(on_zero).cast("double")
     return F.when(den.isNotNull() & (den != 0), ratio).otherwise(fallback)

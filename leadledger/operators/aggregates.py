@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from leadledger.functions import pct, round_half_even
 from leadledger.schemas import MONEY
+from leadledger.session import stored_once
 
 
 def money_sum(col: str | Column) -> Column:
@@ -62,13 +63,12 @@ def month_calendar(times: DataFrame, ts_col: str) -> DataFrame:
 def monthly_counts(df: DataFrame, ts_col: str, measures: Sequence[Column]) -> DataFrame:
     """Measures per calendar month of ``ts_col``, empty months as 0.
 
-    Rows with a null ``ts_col`` are ignored. Both join sides have one row per
-    month of the covered span; adaptive execution broadcasts them after
-    measuring their size.
+    Rows with a null ``ts_col`` are ignored. The rows are read once: the calendar comes from
+    the stored months.
     """
     dated = df.where(F.col(ts_col).isNotNull())
-    per_month = dated.groupBy(F.trunc(F.to_date(ts_col), "month").alias("month")).agg(*measures)
-    calendar = month_calendar(dated, ts_col)
+    per_month = stored_once(dated.groupBy(F.trunc(F.to_date(ts_col), "month").alias("month")).agg(*measures))
+    calendar = month_calendar(per_month, "month")
     joined = calendar.join(per_month, "month", "left")
     names = [m for m in per_month.columns if m != "month"]
     return joined.select("month", *[F.coalesce(F.col(n), F.lit(0)).alias(n) for n in names])

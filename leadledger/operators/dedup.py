@@ -27,24 +27,6 @@ def value_columns(df: DataFrame, ignore: Sequence[str], order_col: str) -> list[
     return [c for c in df.columns if c not in skip]
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input has fewer splits than cores.
-
-    Typing and the keep-first aggregation (which sorts on the map side) are
-    the expensive steps; an export stored as one or two large Parquet row
-    groups would otherwise run them in one or two tasks. Inputs with enough
-    splits (every large input) are left alone. Call it on a scan: the split
-    count of a file scan is known without running anything.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    # Hash on the file-order column (unique per row) when there is one: an even
-    # spread without the sort that a round-robin repartition performs.
-    keys = ["row_seq"] if "row_seq" in df.columns else df.columns
-    return df.repartition(cores, *keys)
-
-
 def keep_first(df: DataFrame, ignore: Sequence[str], order_col: str = "row_seq",
                keep_group: Column | None = None) -> DataFrame:
     """One row per group of rows equal outside ``ignore``; smallest ``order_col`` wins.

@@ -3,13 +3,12 @@
 The stored table is Parquet, partitioned by ``_bucket``: a hash of the
 columns that decide whether two rows are duplicates. A merge
 
-1. reduces the new rows to one winner per duplicate group,
-2. reads only the stored buckets those rows fall into (a semi join on the
-   bucket column, which partition pruning turns into a bucket listing),
-3. keeps the first row (smallest order value) per group over both,
-4. checkpoints the result to the shared checkpoint folder, which cuts the
-   lineage to the files about to be replaced, and
-5. overwrites just those buckets (dynamic partition overwrite).
+1. completes an earlier merge that stopped half-way,
+2. reduces the new rows to one winner per duplicate group,
+3. reads only the stored buckets those rows fall into,
+4. keeps the first row (smallest order value) per group over both,
+5. writes the result to a pending folder beside the table, and
+6. overwrites just those buckets from it (dynamic partition overwrite).
 
 A merge is idempotent: merging the same rows again, or rerunning a merge
 that stopped part-way, leaves the same table. Rows that lose to a stored
@@ -18,6 +17,7 @@ row never replace it; a new row with a smaller order value does.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadledger.operators.dedup import keep_first, value_columns
-from leadledger.session import checkpoint_dir
 
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 64
@@ -47,13 +46,47 @@ def _with_bucket(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)))
 
 
-def _write_buckets(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+def _file_system(spark: SparkSession, path: str):
+    """The file system of ``path`` and the path in its terms."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
+
+
+def _put(spark: SparkSession, pending: str, path: str) -> None:
+    """Replace what the pending rows stand for: their buckets, or a table without buckets."""
+    rows = spark.read.parquet(pending)
+    writer = rows.write.mode("overwrite")
+    if BUCKET in rows.columns:
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET)
+    writer.parquet(path)
+
+
+def replace_rows(df: DataFrame, path: str) -> None:
+    """Put ``df`` in the place of the same buckets (or of the whole table) at ``path``.
+
+    Overwriting removes old files before the new ones are in place. So the rows are first
+    written whole to ``<path>.pending``; if the run stops before they are in place,
+    :func:`finish_replacements` completes it.
+    """
+    spark = df.sparkSession
+    pending = f"{path}.pending/{uuid.uuid4().hex}"
+    df.write.parquet(pending)
+    _put(spark, pending, path)
+    fs, folder = _file_system(spark, pending)
+    fs.delete(folder, True)
+
+
+def finish_replacements(spark: SparkSession, path: str) -> None:
+    """Complete what a stopped run had written but not put in place; call it before reading."""
+    fs, folder = _file_system(spark, f"{path}.pending")
+    if not fs.exists(folder):
+        return
+    for status in fs.listStatus(folder):
+        pending = status.getPath().toString()
+        done = _file_system(spark, f"{pending}/_APPLIED")[1]
+        if fs.exists(_file_system(spark, f"{pending}/_SUCCESS")[1]) and not fs.exists(done):
+            _put(spark, pending, path)
+            fs.create(done).close()
 
 
 def merge_rows(
@@ -69,33 +102,25 @@ def merge_rows(
     With ``order_col``, duplicates (equal outside ``ignore`` and ``order_col``)
     keep their first row; without it, the table is a set of distinct rows.
     """
-    checkpoint_dir(spark)
-    if rows.isEmpty():
-        return
+    finish_replacements(spark, path)
     if order_col is None:
         keys = list(rows.columns)
         winners = rows.distinct()
     else:
         keys = value_columns(rows, ignore, order_col)
         winners = keep_first(rows, ignore, order_col)
-    fresh = _with_bucket(winners, keys, buckets)
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:
-        stored = None
-    if stored is None:
-        merged = fresh
-    else:
-        touched = fresh.select(BUCKET).distinct()
-        affected = stored.join(touched, BUCKET, "left_semi").select(*fresh.columns)
-        both = affected.unionByName(fresh)
-        if order_col is None:
-            merged = both.distinct()
-        else:
-            merged = keep_first(both, list(ignore), order_col)
-    # The merged rows are materialised in the shared checkpoint folder before
-    # the buckets they were read from are replaced.
-    _write_buckets(merged.checkpoint(eager=True), path)
+    fresh = _with_bucket(winners, keys, buckets).persist()
+    # At most one number per bucket; as literals they prune the scan of the stored table.
+    touched = [row[0] for row in fresh.select(BUCKET).distinct().collect()]
+    if touched:
+        try:
+            stored = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
+            both = stored.select(*fresh.columns).unionByName(fresh)
+            merged = both.distinct() if order_col is None else keep_first(both, list(ignore), order_col)
+        except AnalysisException:
+            merged = fresh
+        replace_rows(merged, path)
+    fresh.unpersist()
 
 
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:

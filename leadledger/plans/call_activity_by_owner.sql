@@ -9,5 +9,5 @@ WITH g AS (
 )
 SELECT (row_number() OVER (ORDER BY calls DESC, owner ASC NULLS LAST))::INTEGER AS position, owner,
        calls::BIGINT AS calls, attended::BIGINT AS attended, normal_calls::BIGINT AS normal_calls,
-       talk_seconds::BIGINT AS talk_seconds, attended::DOUBLE / calls * 100 AS attended_pct
+       talk_seconds::BIGINT AS talk_seconds, 100 * attended::DOUBLE / calls AS attended_pct
 FROM g

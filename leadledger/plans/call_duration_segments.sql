@@ -12,9 +12,9 @@ WITH a AS (
 SELECT 'all' AS segment, NULL::DOUBLE AS lower_bound, NULL::DOUBLE AS upper_bound, n::BIGINT AS calls,
        CASE WHEN n > 0 THEN 100.0 END::DOUBLE AS share_pct, NULL::DOUBLE AS mean_duration FROM a
 UNION ALL
-SELECT 'short', NULL, 90.0, short, round_even(CASE WHEN n > 0 THEN short::DOUBLE / n * 100 END * 10, 0) / 10, NULL FROM a
+SELECT 'short', NULL, 90.0, short, round_even(CASE WHEN n > 0 THEN 100 * short::DOUBLE / n END * 10, 0) / 10, NULL FROM a
 UNION ALL
-SELECT 'long', (SELECT p99 FROM call_p99), NULL, long, round_even(CASE WHEN n > 0 THEN long::DOUBLE / n * 100 END * 10, 0) / 10, NULL FROM a
+SELECT 'long', (SELECT p99 FROM call_p99), NULL, long, round_even(CASE WHEN n > 0 THEN 100 * long::DOUBLE / n END * 10, 0) / 10, NULL FROM a
 UNION ALL
 SELECT 'normal', 90.0, (SELECT p99 FROM call_p99), normal,
-       round_even(CASE WHEN n > 0 THEN normal::DOUBLE / n * 100 END * 10, 0) / 10, round_even(m * 10, 0) / 10 FROM a
+       round_even(CASE WHEN n > 0 THEN 100 * normal::DOUBLE / n END * 10, 0) / 10, round_even(m * 10, 0) / 10 FROM a

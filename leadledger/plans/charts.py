@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from leadledger.operators.aggregates import conversion_by, money_sum
 from leadledger.operators.ordering import number_rows, number_small, top_k
 from leadledger.functions import pct
-from leadledger.plans.reports import geo_report, level_value_score, romi_by_source, source_money
+from leadledger.plans.reports import (
+    city_conversion,
+    level_value_score,
+    romi_by_source,
+    source_money,
+    top_known_cities,
+)
 
 
 def level_conversion(deals: DataFrame) -> DataFrame:
@@ -47,9 +53,8 @@ def top_sources_by_romi(deals: DataFrame, spend: DataFrame, k: int = 10) -> Data
 
 def top_cities(deals: DataFrame, k: int = 10) -> DataFrame:
     """Deals and revenue of the ``k`` known cities with most revenue."""
-    detail = geo_report(deals).where(F.col("row_kind") == "detail").drop("position")
-    best = top_k(detail, [F.col("revenue").desc(), F.col("city").asc_nulls_last()], k)
-    return best.select("position", "city", "deals", "revenue")
+    best = top_known_cities(city_conversion(deals), k)
+    return best.select(F.col("rank").alias("position"), "city", "deals", "revenue")
 
 
 def top_managers_by_conversion(deals: DataFrame, k: int = 10) -> DataFrame:

@@ -22,7 +22,7 @@ from leadledger.functions import (
     strip_text,
     whole_number_or_zero,
 )
-from leadledger.operators.dedup import keep_first, spread_small_input
+from leadledger.operators.dedup import keep_first
 from leadledger.schemas import (
     CALL_IDS,
     CALL_STATUS_DEFAULT,
@@ -72,7 +72,7 @@ def type_calls(raw: DataFrame) -> DataFrame:
 
 def clean_calls(raw: DataFrame) -> DataFrame:
     """Typed calls; hidden duplicates across call and contact ids removed."""
-    return keep_first(type_calls(spread_small_input(raw)), CALL_IDS)
+    return keep_first(type_calls(raw), CALL_IDS)
 
 
 def type_contacts(raw: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def type_contacts(raw: DataFrame) -> DataFrame:
 
 def clean_contacts(raw: DataFrame) -> DataFrame:
     """Typed contacts; rows equal but for the contact id collapse to the first."""
-    return keep_first(type_contacts(spread_small_input(raw)), CONTACT_IDS)
+    return keep_first(type_contacts(raw), CONTACT_IDS)
 
 
 def type_deals(raw: DataFrame) -> DataFrame:
@@ -133,7 +133,7 @@ def clean_deals(raw: DataFrame) -> DataFrame:
     or fails the chronology rule together: dropping failing groups after the
     dedup gives the same rows as filtering first.
     """
-    typed = type_deals(spread_small_input(raw))
+    typed = type_deals(raw)
     return keep_first(typed, DEAL_IDS,
                       keep_group=chronology_ok(F.col("created_time"), F.col("closing_date")))
 
@@ -151,7 +151,7 @@ def type_spend(raw: DataFrame) -> DataFrame:
 
 def clean_spend(raw: DataFrame) -> DataFrame:
     """Typed spend lines as a set: exact repeats collapse into one."""
-    return type_spend(spread_small_input(raw)).distinct()
+    return type_spend(raw).distinct()
 
 
 def enrich_deals(deals: DataFrame) -> DataFrame:
@@ -193,7 +193,7 @@ def cleaning_report(pairs: list[tuple[str, DataFrame, DataFrame]]) -> DataFrame:
     out = stacked.groupBy("table_name").agg(
         F.sum("rows_before").alias("rows_before"), F.sum("rows_after").alias("rows_after"))
     deleted = F.col("rows_before") - F.col("rows_after")
-    share = deleted.cast("double") / F.col("rows_before").cast("double") * 100.0
+    share = 100.0 * deleted.cast("double") / F.col("rows_before").cast("double")
     drop = F.when(F.col("rows_before") > 0, F.rint(share * 10.0) / 10.0).otherwise(F.lit(0.0))
     return out.select(
         "table_name",

@@ -6,5 +6,5 @@ WITH g AS (
     FROM enriched_deals GROUP BY 1
 )
 SELECT (row_number() OVER (ORDER BY course_duration ASC NULLS LAST))::INTEGER AS position, course_duration, deals, paid,
-       round_even(CASE WHEN deals <> 0 THEN paid::DOUBLE / deals * 100 END * 100, 0) / 100 AS conversion_pct
+       round_even(CASE WHEN deals <> 0 THEN 100 * paid::DOUBLE / deals END * 100, 0) / 100 AS conversion_pct
 FROM g

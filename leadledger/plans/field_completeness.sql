@@ -9,7 +9,7 @@ WITH counts AS (
 n AS (SELECT count(*) AS n FROM enriched_deals),
 rated AS (
     SELECT column_name, filled::BIGINT AS filled, (n.n - filled)::BIGINT AS missing,
-           CASE WHEN n.n > 0 THEN filled::DOUBLE / n.n * 100 ELSE 0.0 END AS fill_pct
+           CASE WHEN n.n > 0 THEN 100 * filled::DOUBLE / n.n ELSE 0.0 END AS fill_pct
     FROM counts, n
 )
 SELECT (row_number() OVER (ORDER BY fill_pct, column_name))::INTEGER AS position,

@@ -93,7 +93,7 @@ WITH c AS (
 ),
 r AS (
     SELECT table_name, column_name, filled::BIGINT AS filled, (n - filled)::BIGINT AS missing,
-           CASE WHEN n > 0 THEN filled::DOUBLE / n * 100 ELSE 0.0 END AS fill_pct
+           CASE WHEN n > 0 THEN 100 * filled::DOUBLE / n ELSE 0.0 END AS fill_pct
     FROM c
 )
 SELECT table_name, column_name,

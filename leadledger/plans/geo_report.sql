@@ -18,7 +18,7 @@ parts AS (
 )
 SELECT (row_number() OVER (ORDER BY ord))::INTEGER AS position, row_kind, city, deals::BIGINT AS deals,
        paid::BIGINT AS paid,
-       round_even(CASE WHEN deals <> 0 THEN paid::DOUBLE / deals * 100 END * 100, 0) / 100 AS conversion_pct,
+       round_even(CASE WHEN deals <> 0 THEN 100 * paid::DOUBLE / deals END * 100, 0) / 100 AS conversion_pct,
        revenue::DECIMAL(18,2) AS revenue
 FROM parts
 UNION ALL

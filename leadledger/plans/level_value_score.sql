@@ -7,8 +7,8 @@ WITH g AS (
 n AS (SELECT count(deal_id) AS all_deals, count(*) FILTER (WHERE is_paid) AS all_paid FROM enriched_deals),
 detail AS (
     SELECT 'detail' AS row_kind, level, deals::BIGINT AS deals, paid::BIGINT AS paid,
-           round_even(CASE WHEN deals <> 0 THEN paid::DOUBLE / deals * 100 END * 100, 0) / 100 AS conversion_pct,
-           round_even(CASE WHEN n.all_deals <> 0 THEN deals::DOUBLE / n.all_deals * 100 END * 100, 0) / 100
+           round_even(CASE WHEN deals <> 0 THEN 100 * paid::DOUBLE / deals END * 100, 0) / 100 AS conversion_pct,
+           round_even(CASE WHEN n.all_deals <> 0 THEN 100 * deals::DOUBLE / n.all_deals END * 100, 0) / 100
                AS lead_share_pct
     FROM g, n
 ),
@@ -21,5 +21,5 @@ SELECT (row_number() OVER (ORDER BY CASE WHEN level = 'Undefined' THEN 1 ELSE 0
 FROM scored
 UNION ALL
 SELECT ((SELECT count(*) FROM scored) + 1)::INTEGER, 'total', NULL, all_deals::BIGINT, all_paid::BIGINT,
-       CASE WHEN all_deals <> 0 THEN all_paid::DOUBLE / all_deals * 100 ELSE 0.0 END, 100.0, NULL::DOUBLE
+       CASE WHEN all_deals <> 0 THEN 100 * all_paid::DOUBLE / all_deals ELSE 0.0 END, 100.0, NULL::DOUBLE
 FROM n

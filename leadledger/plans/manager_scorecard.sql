@@ -20,9 +20,9 @@ detail AS (
     SELECT 'detail' AS row_kind, owner,
            CASE WHEN owner IN ('False', 'nan', 'None', '') THEN 'Undefined' ELSE owner END AS owner_label,
            contacts, sales,
-           CASE WHEN contacts <> 0 THEN sales::DOUBLE / contacts * 100 END AS conversion_pct,
-           contacts::DOUBLE / g.all_contacts * 100 AS contact_share_pct,
-           CASE WHEN g.total_revenue <> 0 THEN revenue::DOUBLE / g.total_revenue::DOUBLE * 100 ELSE 0.0 END
+           CASE WHEN contacts <> 0 THEN 100 * sales::DOUBLE / contacts END AS conversion_pct,
+           100 * contacts::DOUBLE / g.all_contacts AS contact_share_pct,
+           CASE WHEN g.total_revenue <> 0 THEN 100 * revenue::DOUBLE / g.total_revenue::DOUBLE ELSE 0.0 END
                AS revenue_share_pct,
            revenue,
            CASE WHEN sales > 0 THEN revenue::DOUBLE / sales ELSE 0.0 END AS avg_check
@@ -35,7 +35,7 @@ FROM detail
 UNION ALL
 SELECT ((SELECT count(*) FROM detail) + 1)::INTEGER, 'total', NULL, NULL, g.all_contacts::BIGINT,
        s.sales::BIGINT,
-       CASE WHEN g.all_contacts <> 0 THEN s.sales::DOUBLE / g.all_contacts * 100 ELSE 0.0 END,
+       CASE WHEN g.all_contacts <> 0 THEN 100 * s.sales::DOUBLE / g.all_contacts ELSE 0.0 END,
        100.0, 100.0, g.total_revenue::DECIMAL(18,2),
        CASE WHEN s.sales > 0 THEN g.total_revenue::DOUBLE / s.sales ELSE 0.0 END, NULL::DOUBLE
 FROM g, (SELECT coalesce(sum(sales), 0) AS sales FROM detail) AS s

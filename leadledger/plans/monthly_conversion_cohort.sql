@@ -14,5 +14,5 @@ g AS (
     FROM cal LEFT JOIN m ON m.month = cal.month GROUP BY cal.month
 )
 SELECT month AS month_start, deals::BIGINT AS deals, paid::BIGINT AS paid, revenue,
-       round_even(CASE WHEN deals <> 0 THEN paid::DOUBLE / deals * 100 END * 100, 0) / 100 AS conversion_pct
+       round_even(CASE WHEN deals <> 0 THEN 100 * paid::DOUBLE / deals END * 100, 0) / 100 AS conversion_pct
 FROM g

@@ -16,5 +16,5 @@ cal AS (
 SELECT cal.month AS month_start, coalesce(r.revenue, 0)::DECIMAL(18,2) AS revenue,
        coalesce(s.spend, 0)::DECIMAL(18,2) AS spend,
        CASE WHEN coalesce(s.spend, 0) <> 0
-            THEN (coalesce(r.revenue, 0) - s.spend)::DOUBLE / s.spend::DOUBLE * 100 END AS romi_pct
+            THEN 100 * (coalesce(r.revenue, 0) - s.spend)::DOUBLE / s.spend::DOUBLE END AS romi_pct
 FROM cal LEFT JOIN r ON r.month = cal.month LEFT JOIN s ON s.month = cal.month

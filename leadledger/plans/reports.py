@@ -22,7 +22,8 @@ from leadledger.operators.aggregates import (
     money_sum,
     rounded_conversion,
 )
-from leadledger.operators.ordering import number_rows, number_small
+from leadledger.operators.ordering import number_rows, number_small, top_k
+from leadledger.session import stored_once
 from leadledger.schemas import (
     CITY_UNKNOWN,
     LEVEL_UNDEFINED,
@@ -291,21 +292,21 @@ def manager_scorecard(contacts: DataFrame, deals: DataFrame) -> DataFrame:
     sales of listed owners only and the revenue of every deal that has an
     owner, listed or not; its shares are 100.
     """
-    per_owner = contacts.groupBy(F.col("contact_owner_name").alias("owner")).agg(
+    per_owner = stored_once(contacts.groupBy(F.col("contact_owner_name").alias("owner")).agg(
         F.count(F.lit(1)).alias("contacts")
-    )
+    ))
     owned = deals.where(F.col("deal_owner_name").isNotNull())
-    deal_side = owned.groupBy(F.col("deal_owner_name").alias("owner")).agg(
+    deal_side = stored_once(owned.groupBy(F.col("deal_owner_name").alias("owner")).agg(
         F.count_if(F.col("is_paid")).alias("sales"),
         money_sum("initial_amount_paid").alias("revenue"),
-    )
+    ))
     joined = per_owner.join(deal_side, "owner", "left").select(
         "owner",
         "contacts",
         F.coalesce("sales", F.lit(0).cast("bigint")).alias("sales"),
         F.coalesce("revenue", F.lit(0).cast(MONEY)).alias("revenue"),
-        owned.agg(money_sum("initial_amount_paid")).scalar().alias("_total_revenue"),
-        contacts.agg(F.count(F.lit(1))).scalar().alias("_all_contacts"),
+        deal_side.agg(money_sum("revenue")).scalar().alias("_total_revenue"),
+        per_owner.agg(F.coalesce(F.sum("contacts"), F.lit(0))).scalar().alias("_all_contacts"),
     )
     total_revenue = F.col("_total_revenue")
     all_contacts = F.col("_all_contacts")
@@ -331,8 +332,8 @@ def manager_scorecard(contacts: DataFrame, deals: DataFrame) -> DataFrame:
         F.coalesce(F.sum("sales"), F.lit(0)).cast("bigint").alias("sales"),
     ).select(
         "sales",
-        owned.agg(money_sum("initial_amount_paid")).scalar().alias("_total_revenue"),
-        contacts.agg(F.count(F.lit(1))).scalar().alias("_all_contacts"),
+        deal_side.agg(money_sum("revenue")).scalar().alias("_total_revenue"),
+        per_owner.agg(F.coalesce(F.sum("contacts"), F.lit(0))).scalar().alias("_all_contacts"),
     )
     total = totals.select(
         F.lit("total").alias("row_kind"),
@@ -437,44 +438,50 @@ def level_value_score(deals: DataFrame) -> DataFrame:
 # Geography
 
 
+def _is_unknown_city() -> Column:
+    return F.lower(F.col("city")) == F.lit(CITY_UNKNOWN.lower())
+
+
 def city_conversion(deals: DataFrame) -> DataFrame:
-    """Deals, paid, conversion and revenue per known city, numbered by revenue."""
-    known = deals.where(F.lower(F.col("city_clean")) != F.lit(CITY_UNKNOWN.lower()))
-    grouped = conversion_by(known, [F.col("city_clean").alias("city")])
-    return number_rows(grouped, [F.col("revenue").desc(), F.col("city").asc_nulls_last()], "rank")
+    """Deals, paid, conversion and revenue per city label, known or not."""
+    return conversion_by(deals, [F.col("city_clean").alias("city")])
+
+
+def top_known_cities(cities: DataFrame, k: int) -> DataFrame:
+    """The ``k`` known cities with most revenue, numbered."""
+    return top_k(cities.where(~_is_unknown_city()), [F.col("revenue").desc(), F.col("city").asc_nulls_last()],
+                 k, "rank")
 
 
 def geo_report(deals: DataFrame, k: int = 15) -> DataFrame:
     """Top ``k`` cities by revenue, the other cities, unknown, and a total.
 
-    Cities whose label is 'unknown' in any case form one unknown row.
+    Cities whose label is 'unknown' in any case form one unknown row. Every row comes
+    from one stored count per city, so the deals are read once.
     """
-    ranked = city_conversion(deals)
+    cities = stored_once(city_conversion(deals))
+    top = stored_once(top_known_cities(cities, k))
+    sums = [F.count(F.lit(1)).alias("_cities"),
+            F.coalesce(F.sum("deals"), F.lit(0)).cast("bigint").alias("deals"),
+            F.coalesce(F.sum("paid"), F.lit(0)).cast("bigint").alias("paid"),
+            money_sum("revenue").alias("revenue")]
     cols = ["row_kind", "city", "deals", "paid", "conversion_pct", "revenue", "_order"]
-    detail = ranked.where(F.col("rank") <= k).select(
+    detail = top.select(
         F.lit("detail").alias("row_kind"), "city", "deals", "paid", "conversion_pct", "revenue",
         F.col("rank").alias("_order"),
     )
-    rest = ranked.where(F.col("rank") > k).agg(
-        F.count(F.lit(1)).alias("_cities"),
-        F.sum("deals").cast("bigint").alias("deals"),
-        F.sum("paid").cast("bigint").alias("paid"),
-        money_sum("revenue").alias("revenue"),
-    )
+    rest = cities.where(~_is_unknown_city()).join(top.select("city"), "city", "left_anti").agg(*sums)
     others = rest.where(F.col("_cities") > 0).select(
         F.lit("others").alias("row_kind"), F.lit(None).cast("string").alias("city"),
         "deals", "paid", rounded_conversion("paid", "deals").alias("conversion_pct"), "revenue",
         F.lit(k + 1).alias("_order"),
     )
-    unknown_rows = deals.where(F.lower(F.col("city_clean")) == F.lit(CITY_UNKNOWN.lower()))
-    unknown = unknown_rows.agg(F.count(F.lit(1)).alias("_rows"), *conversion_measures()).where(
-        F.col("_rows") > 0
-    ).select(
+    unknown = cities.where(_is_unknown_city()).agg(*sums).where(F.col("_cities") > 0).select(
         F.lit("unknown").alias("row_kind"), F.lit(CITY_UNKNOWN).alias("city"),
         "deals", "paid", rounded_conversion("paid", "deals").alias("conversion_pct"), "revenue",
         F.lit(k + 2).alias("_order"),
     )
-    total = deals.agg(*conversion_measures()).select(
+    total = cities.agg(*sums).select(
         F.lit("total").alias("row_kind"), F.lit(None).cast("string").alias("city"),
         "deals", "paid", pct(F.col("paid"), F.col("deals"), 0.0).alias("conversion_pct"),
         "revenue", F.lit(k + 3).alias("_order"),

@@ -2,7 +2,7 @@
 -- ROMI per source (null at zero spend), best first, plus a total row last.
 WITH detail AS (
     SELECT 'detail' AS row_kind, source, revenue, spend,
-           CASE WHEN spend <> 0 THEN (revenue - spend)::DOUBLE / spend::DOUBLE * 100 END AS romi_pct
+           CASE WHEN spend <> 0 THEN 100 * (revenue - spend)::DOUBLE / spend::DOUBLE END AS romi_pct
     FROM source_money
 ),
 total AS (
@@ -16,5 +16,5 @@ SELECT (row_number() OVER (ORDER BY romi_pct DESC NULLS LAST, source ASC NULLS L
 FROM detail
 UNION ALL
 SELECT ((SELECT count(*) FROM detail) + 1)::INTEGER, row_kind, source, revenue, spend,
-       CASE WHEN spend <> 0 THEN (revenue - spend)::DOUBLE / spend::DOUBLE * 100 END
+       CASE WHEN spend <> 0 THEN 100 * (revenue - spend)::DOUBLE / spend::DOUBLE END
 FROM total

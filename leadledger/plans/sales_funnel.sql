@@ -8,8 +8,8 @@ WITH v AS (
 SELECT 1 AS step, 'contacts' AS step_name, v1::BIGINT AS volume, 100.0::DOUBLE AS pct_of_first,
        100.0::DOUBLE AS pct_of_previous FROM v
 UNION ALL
-SELECT 2, 'deals', v2, CASE WHEN v1 <> 0 THEN v2::DOUBLE / v1 * 100 END,
-       CASE WHEN v1 <> 0 THEN v2::DOUBLE / v1 * 100 END FROM v
+SELECT 2, 'deals', v2, CASE WHEN v1 <> 0 THEN 100 * v2::DOUBLE / v1 END,
+       CASE WHEN v1 <> 0 THEN 100 * v2::DOUBLE / v1 END FROM v
 UNION ALL
-SELECT 3, 'paid', v3, CASE WHEN v1 <> 0 THEN v3::DOUBLE / v1 * 100 END,
-       CASE WHEN v2 <> 0 THEN v3::DOUBLE / v2 * 100 ELSE 0.0 END FROM v
+SELECT 3, 'paid', v3, CASE WHEN v1 <> 0 THEN 100 * v3::DOUBLE / v1 END,
+       CASE WHEN v2 <> 0 THEN 100 * v3::DOUBLE / v2 ELSE 0.0 END FROM v

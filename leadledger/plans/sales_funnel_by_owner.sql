@@ -13,6 +13,6 @@ j AS (
 )
 SELECT (row_number() OVER (ORDER BY paid DESC, owner ASC NULLS LAST))::INTEGER AS position,
        owner, contacts, deals, paid,
-       CASE WHEN contacts <> 0 THEN deals::DOUBLE / contacts * 100 END AS deal_rate_pct,
-       CASE WHEN deals <> 0 THEN paid::DOUBLE / deals * 100 END AS paid_rate_pct
+       CASE WHEN contacts <> 0 THEN 100 * deals::DOUBLE / contacts END AS deal_rate_pct,
+       CASE WHEN deals <> 0 THEN 100 * paid::DOUBLE / deals END AS paid_rate_pct
 FROM j

@@ -5,7 +5,7 @@ WITH g AS (
     FROM enriched_deals WHERE deal_owner_name IS NOT NULL GROUP BY 1
 ),
 c AS (
-    SELECT *, round_even(CASE WHEN deals <> 0 THEN paid::DOUBLE / deals * 100 END * 100, 0) / 100 AS conversion_pct
+    SELECT *, round_even(CASE WHEN deals <> 0 THEN 100 * paid::DOUBLE / deals END * 100, 0) / 100 AS conversion_pct
     FROM g
 )
 SELECT (row_number() OVER (ORDER BY conversion_pct DESC NULLS LAST, owner ASC NULLS LAST))::INTEGER AS position,

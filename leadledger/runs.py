@@ -57,49 +57,55 @@ def _raws(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
             ("crm_calls", "crm_contacts", "crm_deals", "ad_spend")}
 
 
+def _output(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """Where a job keeps its tables: one folder for each folder of exports."""
+    tag = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return output_dir(spark, name, tag)
+
+
 # Cleaning (written tables)
 
 
 def clean_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.clean_table_job(spark, tables_dir, "crm_calls", output_dir(spark, "clean_calls"))
+    return jobs.clean_table_job(spark, tables_dir, "crm_calls", _output(spark, "clean_calls", tables_dir))
 
 
 def clean_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.clean_table_job(spark, tables_dir, "crm_contacts",
-                                output_dir(spark, "clean_contacts"))
+                                _output(spark, "clean_contacts", tables_dir))
 
 
 def clean_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.clean_table_job(spark, tables_dir, "crm_deals", output_dir(spark, "clean_deals"))
+    return jobs.clean_table_job(spark, tables_dir, "crm_deals", _output(spark, "clean_deals", tables_dir))
 
 
 def clean_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.clean_table_job(spark, tables_dir, "ad_spend", output_dir(spark, "clean_spend"))
+    return jobs.clean_table_job(spark, tables_dir, "ad_spend", _output(spark, "clean_spend", tables_dir))
 
 
 def cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.cleaning_job(spark, tables_dir, output_dir(spark, "cleaning_report"))
+    return jobs.cleaning_job(spark, tables_dir, _output(spark, "cleaning_report", tables_dir))
 
 
 def source_payback_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.source_payback_job(spark, tables_dir, output_dir(spark, "source_payback_job"))
+    return jobs.source_payback_job(spark, tables_dir, _output(spark, "source_payback_job", tables_dir))
 
 
 def enrich_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.enrich_deals_job(spark, tables_dir, output_dir(spark, "enrich_deals"))
+    return jobs.enrich_deals_job(spark, tables_dir, _output(spark, "enrich_deals", tables_dir))
 
 
 def deals_chronology_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.quarantine_chronology_job(spark, tables_dir,
-                                          output_dir(spark, "deals_chronology_rejects"))
+                                          _output(spark, "deals_chronology_rejects", tables_dir))
 
 
 def deal_contact_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.quarantine_orphans_job(spark, tables_dir, output_dir(spark, "deal_contact_orphans"))
+    return jobs.quarantine_orphans_job(spark, tables_dir, _output(spark, "deal_contact_orphans", tables_dir))
 
 
 def full_analysis_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.full_analysis_job(spark, tables_dir, output_dir(spark, "full_analysis_run"))
+    return jobs.full_analysis_job(spark, tables_dir, _output(spark, "full_analysis_run", tables_dir))
 
 
 # Reports
@@ -320,13 +326,8 @@ def approx_median_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 # all processed (available-now trigger); rerunning resumes from its checkpoint.
 
 
-def _stream_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:12]
-    return output_dir(spark, name, tag)
-
-
 def stream_clean_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = _stream_dir(spark, "stream_clean_calls", tables_dir)
+    base = _output(spark, "stream_clean_calls", tables_dir)
     table = os.path.join(base, "calls")
     query = cleaners.clean_calls_stream(spark, tables_dir, table, os.path.join(base, "checkpoint"))
     query.awaitTermination()
@@ -334,7 +335,7 @@ def stream_clean_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_spend_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = _stream_dir(spark, "stream_spend_dedup", tables_dir)
+    base = _output(spark, "stream_spend_dedup", tables_dir)
     table = os.path.join(base, "spend")
     query = cleaners.spend_dedup_stream(spark, tables_dir, table, os.path.join(base, "checkpoint"))
     query.awaitTermination()
@@ -342,14 +343,14 @@ def stream_spend_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_kpi_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = _stream_dir(spark, "stream_kpi_dashboard", tables_dir)
+    base = _output(spark, "stream_kpi_dashboard", tables_dir)
     query = cleaners.kpi_dashboard_stream(spark, tables_dir, base, os.path.join(base, "checkpoint"))
     query.awaitTermination()
     return spark.read.parquet(os.path.join(base, "dashboard"))
 
 
 def stream_monthly_deal_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = _stream_dir(spark, "stream_monthly_deal_counts", tables_dir)
+    base = _output(spark, "stream_monthly_deal_counts", tables_dir)
     table = os.path.join(base, "months")
     query = cleaners.monthly_deal_counts_stream(spark, tables_dir, table,
                                                 os.path.join(base, "checkpoint"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -49,3 +49,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def output_dir(spark: SparkSession, *parts: str) -> str:
     """A location for tables written by a job, under the shared checkpoint folder."""
     return os.path.join(checkpoint_dir(spark), "leadledger", *parts)
+
+
+def stored_once(df: DataFrame) -> DataFrame:
+    """``df`` computed now and kept in the shared checkpoint folder, for results read several times."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -29,7 +29,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadledger.operators.dedup import value_columns
-from leadledger.operators.upsert import merge_rows, read_batches, read_stored, write_batch
+from leadledger.operators.upsert import (
+    finish_replacements,
+    merge_rows,
+    read_batches,
+    read_stored,
+    replace_rows,
+    write_batch,
+)
 from leadledger.plans.cleaning import chronology_ok, enrich_deals, type_calls, type_deals, type_spend
 from leadledger.plans.jobs import write_table
 from leadledger.plans.reports import kpi_dashboard
@@ -125,13 +132,13 @@ def monthly_deal_counts_stream(spark: SparkSession, folder: str, table_path: str
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        finish_replacements(session, table_path)
         changed = batch.select("month", F.col("deals").cast("bigint"))
         stored = read_stored(session, table_path)
         if stored is not None:
             kept = stored.join(changed.select("month"), "month", "left_anti")
             changed = kept.unionByName(changed)
-        # One row per month: rewritten whole, after cutting its lineage.
-        changed.checkpoint(eager=True).write.mode("overwrite").parquet(table_path)
+        replace_rows(changed, table_path)  # one row per month, rewritten whole
 
     return _start(counts, upsert, checkpoint, available_now, output_mode="update")
 

@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from leadledger.functions import (
+    pct,
     city_label,
     integer_text,
     is_lost,
@@ -110,3 +111,13 @@ def test_lost_flag(spark):
 def test_half_even_rounding_on_scaled_doubles(spark):
     got = _one(spark, [0.125, 1.015, 2.675, 12.5], lambda c: round_half_even(c, 2), "x double")
     assert got == [0.12, 1.01, 2.68, 12.5]
+
+
+def test_value_rules_at_their_edges(spark):
+    texts = spark.createDataFrame([("01.02.2024 10:30:60", "45.9999999"), ("01.02.2024\n", "-7." + "9" * 40),
+                                   ("01.02.2024 10:30:59", "1e3")], "moment string, number string")
+    rows = texts.select(parse_day_first(F.col("moment")), whole_number_or_zero(F.col("number"))).collect()
+    assert [r[0] is None for r in rows] == [True, True, False]
+    assert [r[1] for r in rows] == [45, -7, 1000]
+    share = spark.range(1).select(round_half_even(pct(F.lit(23), F.lit(160)), 2)).first()[0]
+    assert share == 14.38

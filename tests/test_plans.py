@@ -25,9 +25,7 @@ def test_each_cleaner_has_one_dedup_shuffle(spark, small_tables):
     for name, clean in (("crm_calls", cleaning.clean_calls), ("crm_contacts", cleaning.clean_contacts),
                         ("crm_deals", cleaning.clean_deals), ("ad_spend", cleaning.clean_spend)):
         plan = _plan(clean(read_raw(spark, small_tables, name)))
-        key_shuffles = [line for line in plan.splitlines()
-                        if "Exchange hashpartitioning" in line and "REPARTITION_BY_NUM" not in line]
-        assert len(key_shuffles) == 1, (name, plan)
+        assert _count(plan, "Exchange") == 1, (name, plan)
 
 
 def test_no_python_udf_on_data_rows(spark, small_tables):
