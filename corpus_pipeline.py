@@ -17,7 +17,7 @@ from leadledger.llm.queries import tokenizer_file
 from leadledger.llm.sentencepiece_codec import piece_ids
 from leadledger.llm.simhash_dedup import drop_near_duplicates
 from leadledger.llm.source_mix import mixed_documents
-from leadledger.llm.tables import read_table
+from leadledger.llm.tables import bound_batches, read_table
 from leadledger.session import output_dir
 
 
@@ -28,16 +28,19 @@ def _count_chars(docs: DataFrame) -> DataFrame:
 
 def drop_junk(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier keeps."""
+    bound_batches(spark)
     return keep_good_documents(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    bound_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents with personal data masked."""
+    bound_batches(spark)
     return _count_chars(mask_personal_data(docs))
 
 
@@ -48,6 +51,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Piece ids of every document of the mix."""
+    bound_batches(spark)
     ids = piece_ids(F.col("text"), tokenizer_file("piece_bpe_32k.model"))
     return docs.select("doc_id", "source", ids.alias("ids")).withColumn("n_tokens", F.size("ids").cast("bigint"))
 

@@ -32,6 +32,14 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def bound_batches(spark: SparkSession, size: str = "4m") -> None:
+    """Hand texts to Python workers in batches of about ``size`` bytes, for the rest of the session.
+
+    Batches are counted in rows otherwise, and long texts make some of them very large.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+
+
 def text_pieces(text: str, size: int = 1 << 20) -> Iterator[str]:
     """``text`` in pieces of about ``size`` characters, each but the first starting with white space.
 
