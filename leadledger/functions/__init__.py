@@ -4,7 +4,7 @@ All of them are built from ``pyspark.sql.functions`` so they stay inside
 whole-stage code generation; none needs a Python UDF.
 """
 
-from leadledger.functions.dates import iso_only, parse_day_first
+from leadledger.functions.dates import iso_only, parse_day_first, seconds_between
 from leadledger.functions.labels import (
     city_label,
     contains_any,
@@ -39,6 +39,7 @@ __all__ = [
     "parse_money_text",
     "pct",
     "round_half_even",
+    "seconds_between",
     "strip_text",
     "whole_number_or_zero",
 ]

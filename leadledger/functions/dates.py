@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DAY_FIRST = r"\d{1,2}\.\d{1,2}\.\d{4}(?: \d{1,2}:\d{2}(?::[0-5]\d)?)?"
 ISO = r"\d{4}-\d{2}-\d{2}(?: \d{2}:\d{2}(?::[0-5]\d)?)?"
@@ -53,3 +54,9 @@ def parse_day_first(text: Column) -> Column:
 def iso_only(text: Column) -> Column:
     """True when the text reads as a date through the ISO form only (for audits)."""
     return _iso_shaped(text) & parse_day_first(text).isNotNull()
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from ``start`` to ``end`` (``timestamp_ntz``) as a double, whatever the session time zone."""
+    seconds = T.DayTimeIntervalType(T.DayTimeIntervalType.SECOND, T.DayTimeIntervalType.SECOND)
+    return (end - start).cast(seconds).cast("decimal(18,6)").cast("double")

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadledger.operators import upsert
-from leadledger.plans import audits, charts, cleaning, reports, timeseries
-from leadledger.schemas import CLEAN_DEALS, DEAL_IDS, RAW_TABLES, TABLE_LABELS
+from leadledger.plans import audits, charts, cleaning, lead_links, reports, timeseries
+from leadledger.schemas import CLEAN_DEALS, DEAL_IDS, NULL_TOKENS, RAW_SCHEMAS, RAW_TABLES, TABLE_LABELS
 from leadledger.sources.tables import read_raw
+from leadledger.sources.workbooks import read_workbook_table
 
 # Reports of a full run written at the same time.
 REPORT_WRITERS = 4
@@ -55,6 +56,26 @@ def cleaning_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFram
     return write_table(report, os.path.join(out_dir, "cleaning_report"))
 
 
+def clean_workbooks_job(spark: SparkSession, exports_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Clean a folder of spreadsheet exports into the four cleaned tables and the cleaning report.
+
+    The workbooks of each table lie in a subfolder named like it (``crm_calls`` and so on). Cells
+    that hold a null marker are null. Each workbook is decoded once. The first table that
+    fails stops the run. Returns the written tables by short name.
+    """
+    pairs = []
+    for name in RAW_TABLES:
+        cells = read_workbook_table(spark, os.path.join(exports_dir, name), RAW_SCHEMAS[name],
+                                    headers=cleaning.EXPORT_HEADERS[name])
+        texts = [c if c == "row_seq" else F.when(~F.col(c).isin(*NULL_TOKENS), F.col(c)).alias(c)
+                 for c in cells.columns]
+        raw = write_table(cells.select(*texts), os.path.join(out_dir, "raw", name))
+        pairs.append((TABLE_LABELS[name], raw,
+                      write_table(CLEANERS[name](raw), os.path.join(out_dir, TABLE_LABELS[name]))))
+    write_table(cleaning.cleaning_report(pairs), os.path.join(out_dir, "cleaning_report"))
+    return {label: cleaned for label, _, cleaned in pairs}
+
+
 def read_cleaned(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """The cleaned tables written by :func:`cleaning_job`, by short name."""
     return {
@@ -85,6 +106,14 @@ def quarantine_orphans_job(spark: SparkSession, tables_dir: str, out_dir: str) -
     return write_table(orphans, os.path.join(out_dir, "deal_contact_orphans"))
 
 
+def contact_history_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Write one table of all leads with their calls, deals and payments."""
+    calls = cleaning.clean_calls(read_raw(spark, tables_dir, "crm_calls"))
+    deals = cleaning.enrich_deals(cleaning.clean_deals(read_raw(spark, tables_dir, "crm_deals")))
+    history = lead_links.contact_history(read_raw(spark, tables_dir, "crm_contacts"), calls, deals)
+    return write_table(history, os.path.join(out_dir, "contact_history"))
+
+
 def enrich_deals_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Write the enriched deal labels (paid flag, level, city, product)."""
     deals = cleaning.clean_deals(read_raw(spark, tables_dir, "crm_deals"))

@@ -63,6 +63,21 @@ def conversion_by_response_time(deals: DataFrame) -> DataFrame:
     )
 
 
+def contact_response_sla(deals: DataFrame) -> DataFrame:
+    """Share of deals answered within an hour, per month of creation and deal owner.
+
+    Null months and owners are groups of their own. A deal with unknown response time counts
+    as not answered in time.
+    """
+    b = response_bucket(F.col("sla"))
+    counts = deals.groupBy(
+        F.trunc(F.to_date("created_time"), "month").alias("month_start"),
+        F.col("deal_owner_name").alias("owner"),
+    ).agg(F.count(F.lit(1)).alias("deals"),
+          *[F.count_if(b == name).alias(name) for name in ("within_60", "over_60", "unknown")])
+    return counts.select("*", pct(F.col("within_60"), F.col("deals")).alias("within_pct"))
+
+
 def _upper_tail(x: pd.Series) -> pd.Series:
     """P(X > x) for a chi-square variable with one degree of freedom."""
     return x.map(lambda v: None if v is None or pd.isna(v) else math.erfc(math.sqrt(v / 2.0)))

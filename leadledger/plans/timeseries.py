@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leadledger.functions import pct
+from leadledger.functions import pct, seconds_between
 from leadledger.operators.aggregates import (
     conversion_measures,
     money_sum,
@@ -111,7 +111,7 @@ def monthly_romi(deals: DataFrame, spend: DataFrame) -> DataFrame:
 def deal_velocity_by_month(deals: DataFrame) -> DataFrame:
     """Per creation month: closed deals and the mean and median days to close."""
     closed = deals.where(F.col("created_time").isNotNull() & F.col("closing_date").isNotNull())
-    days = F.timestamp_diff("SECOND", F.col("created_time"), F.col("closing_date")) / F.lit(86400.0)
+    days = seconds_between(F.col("created_time"), F.col("closing_date")) / 86400
     per_month = closed.select(
         F.trunc(F.to_date("created_time"), "month").alias("month_start"), days.alias("days")
     ).groupBy("month_start").agg(

@@ -20,6 +20,7 @@ from leadledger.plans import (
     cleaning,
     growth,
     jobs,
+    lead_links,
     reports,
     response_time,
     timeseries,
@@ -243,6 +244,23 @@ def conversion_by_response_time(spark: SparkSession, tables_dir: str) -> DataFra
     return response_time.conversion_by_response_time(_enriched(spark, tables_dir))
 
 
+def contact_response_sla(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return response_time.contact_response_sla(_deals(spark, tables_dir))
+
+
+def lead_handover_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lead_links.lead_handover_matrix(tables.read_raw_contacts(spark, tables_dir),
+                                           _enriched(spark, tables_dir))
+
+
+def contact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.contact_history_job(spark, tables_dir, _output(spark, "contact_history", tables_dir))
+
+
+def deal_call_effort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lead_links.deal_call_effort(_enriched(spark, tables_dir), _calls(spark, tables_dir))
+
+
 def response_time_chi_square(spark: SparkSession, tables_dir: str) -> DataFrame:
     return response_time.response_time_chi_square(_enriched(spark, tables_dir))
 

@@ -49,7 +49,8 @@ ODD = [
     "romi_by_source", "manager_scorecard", "geo_report", "level_value_score", "numeric_profile",
     "call_duration_segments", "raw_null_token_audit", "money_text_audit", "deal_hidden_duplicates",
     "call_hidden_duplicates", "lost_reasons", "monthly_romi", "product_unit_economics",
-    "deal_stage_durations",
+    "deal_stage_durations", "contact_response_sla", "contact_history", "deal_call_effort",
+    "lead_handover_matrix",
 ]
 
 
