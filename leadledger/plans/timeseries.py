@@ -20,6 +20,7 @@ from leadledger.operators.aggregates import (
     rounded_conversion,
 )
 from leadledger.schemas import MONEY
+from leadledger.session import stored_once
 
 # Stored per-month deal counts kept by the streaming counter.
 MONTH_COUNTS = T.StructType([
@@ -92,10 +93,10 @@ def monthly_romi(deals: DataFrame, spend: DataFrame) -> DataFrame:
         F.col("spend").alias("spend"),
     )
     both = revenue.unionByName(cost)
-    per_month = both.groupBy("month").agg(
+    per_month = stored_once(both.groupBy("month").agg(
         money_sum("revenue").alias("revenue"), money_sum("spend").alias("spend")
-    )
-    calendar = month_calendar(both, "month")
+    ))
+    calendar = month_calendar(per_month, "month")
     joined = calendar.join(per_month, "month", "left")
     zero = F.lit(0).cast(MONEY)
     rev = F.coalesce("revenue", zero)
