@@ -1,7 +1,8 @@
 """Finding personal data with weak supervision.
 
 Strict patterns find e-mail addresses, IP addresses, card and phone numbers. Looser ones add
-candidates: keys and passwords, and numbers that may belong to a person. Three labelers vote on
+candidates: keys and passwords, and numbers that may belong to a person, such as national telephone,
+social security and passport numbers. Three labelers vote on
 every span: its form, a gazetteer of words before it, and the characters around it. Expectation
 maximisation over all votes of the corpus estimates how reliable each labeler is, and the
 resulting probabilities train a logistic classifier that decides on the looser candidates.
@@ -10,8 +11,9 @@ Spans of the strict patterns always stay.
 
 from __future__ import annotations
 
+import bisect
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,18 @@ _DIGITS = re.compile(r"[0-9](?:[\x20.-]?[0-9])*+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+# A date; and what national telephone and social security numbers look like.
+_DATE = (r"(?:(?:19|20)[0-9]{2}[.-][01]?[0-9][.-][0-3]?[0-9]|[0-3]?[0-9][.-][0-3]?[0-9][.-](?:19|20)[0-9]{2})"
+         r"(?![0-9])")
+_FORMED = (r"(?:(?:\+?[0-9]{1,3}[\x20.-]?)?\([0-9]{2,5}\)[\x20.-]?[0-9]{2,8}(?:[\x20.-][0-9]{2,5}){0,3}"
+           r"|(?:\+?[0-9]{1,3}[\x20.-])?[0-9]{3}[\x20.-][0-9]{3}[\x20.-][0-9]{4}"
+           r"|0[0-9](?:[\x20.-][0-9]{2}){4}|0[0-9]{2,4}[\x20-][0-9]{3,4}[\x20-]?[0-9]{3,4}"
+           r"|[0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9])")
+_IS_DATE, _IS_FORMED = re.compile(_DATE), re.compile(_FORMED)
+# Neighbouring numbers are kept apart where one of them has such a form.
+_NUMBER = re.compile(rf"(?=[0-9+(])(?:{_DATE}|{_FORMED}|\+?[0-9](?:(?!\x20(?:{_DATE}|{_FORMED}))"
+                     r"[\x20().-]{0,2}[0-9])*+)")
+_DIGIT_GROUP = re.compile(r"[0-9]++")
 _WORDLIKE = re.compile(r"[a-z]{5}")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
@@ -41,7 +55,8 @@ GAZETTEER = re.compile(
     r"\b(?:account|api|auth|bearer|call|card|contact|credential|fax|iban|id|key|login|mail|mobile|"
     r"passport|passwd|password|phone|pin|pwd|secret|ssn|tel|telephone|token|user)\b", re.IGNORECASE)
 _REACH = 24  # characters before a span in which gazetteer words count
-_LEAST_KEY, _LEAST_NUMBER = 16, 12  # dates with times have fewer digits
+_LEAST_KEY, _LEAST_CODE = 16, 8  # characters
+_LEAST_NUMBER = 7  # digits, as in local telephone numbers
 
 Span = tuple[int, int, int, str]
 SPANS = "array<struct<kind: int, start: int, end: int, votes: string>>"
@@ -88,25 +103,61 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _loose_spans(text: str) -> Iterator[tuple[int, int, int]]:
-    """Candidates around digits: long mixed runs of key characters, and long numbers."""
-    done = 0
-    for run in _DIGITS.finditer(text):
-        start, end = run.span()
-        if start < done:
+def _outside(start: int, end: int, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The parts of a span that lie outside the spans ``taken``, which are in order."""
+    for a, b in taken[bisect.bisect_left(taken, start, key=lambda t: t[1]):]:
+        if a >= end:
+            break
+        if start < a:
+            yield start, a
+        start = max(start, b)
+    if start < end:
+        yield start, end
+
+
+def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans in order, those that overlap made one."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start < out[-1][1]:
+            out[-1] = out[-1][0], max(end, out[-1][1])
+        else:
+            out.append((start, end))
+    return out
+
+
+def _codes(text: str) -> Iterator[tuple[int, int, int]]:
+    """Mixed runs of key characters: long ones, and short ones in capitals as on passports."""
+    seen = 0
+    for group in _DIGIT_GROUP.finditer(text):
+        left, right = group.span()
+        if left < seen:
             continue
-        left, right = start, start + 1
-        while left > done and text[left - 1] in _KEY:
+        while left > seen and text[left - 1] in _KEY:
             left -= 1
         while right < len(text) and text[right] in _KEY:
             right += 1
-        word = text[left:right]
+        seen, word = right, text[left:right]
         if right - left >= _LEAST_KEY and any(c.isalpha() for c in word):
             yield SECRET, left, right
-            done = right
-        elif sum(c.isdigit() for c in run[0]) >= _LEAST_NUMBER:
-            yield NUMBER, start, end
-            done = end
+        elif (right - left >= _LEAST_CODE and word.isupper() and word.isalnum()
+              and 2 * sum(c.isdigit() for c in word) >= len(word)):
+            yield NUMBER, left, right
+
+
+def _loose_spans(text: str, strict: list[tuple[int, int, int]]) -> Iterator[Span]:
+    """Candidates with votes: codes and numbers, as far as they lie outside ``strict`` spans."""
+    taken = _merged((start, end) for _, start, end in strict)
+    closed = list(taken)
+    for kind, start, end in _codes(text):
+        votes = _votes(text, kind, start, end)
+        yield from ((kind, a, b, votes) for a, b in _outside(start, end, taken))
+        if kind == NUMBER or not _WORDLIKE.search(text, start, end):
+            closed.append((start, end))  # paths and addresses may hold numbers of their own
+    for a, b in _outside(0, len(text), _merged(closed)):
+        for m in _NUMBER.finditer(text, a, b):
+            if sum(map(str.isdigit, m[0])) >= _LEAST_NUMBER:
+                yield NUMBER, *m.span(), _votes(text, NUMBER, *m.span())
 
 
 def _votes(text: str, kind: int, start: int, end: int) -> str:
@@ -119,8 +170,10 @@ def _votes(text: str, kind: int, start: int, end: int) -> str:
         # Names, paths and addresses have words in them; generated keys seldom do.
         form = "0" if _WORDLIKE.search(body) else "1"
     else:
-        form = "0" if "." in body else "-"
-    known = "1" if GAZETTEER.search(before) else "0" if kind == NUMBER else "-"
+        form = ("0" if _IS_DATE.fullmatch(body) else "1" if body[0] == "+" or _IS_FORMED.fullmatch(body)
+                else "0" if "." in body else "-")
+    # A number with a form of its own often stands without announcement.
+    known = "1" if GAZETTEER.search(before) else "0" if kind == NUMBER and form != "1" else "-"
     lead = before.rstrip(" ")[-1:]
     if lead and lead in "=:\"'<(#" or after and after in "\"'>":
         around = "1"
@@ -132,17 +185,9 @@ def _votes(text: str, kind: int, start: int, end: int) -> str:
 
 
 def find_spans(text: str) -> list[Span]:
-    """All spans of a text with the votes on them; looser ones only where no strict one lies."""
+    """All spans of a text with the votes on them; looser ones are cut where strict ones lie."""
     strict = strict_spans(text)
-    taken = sorted((start, end) for _, start, end in strict)
-    spans = [(kind, start, end, _votes(text, kind, start, end)) for kind, start, end in strict]
-    at = 0
-    for kind, start, end in sorted(_loose_spans(text), key=lambda s: s[1]):
-        while at < len(taken) and taken[at][1] <= start:
-            at += 1
-        if at == len(taken) or taken[at][0] >= end:
-            spans.append((kind, start, end, _votes(text, kind, start, end)))
-    return sorted(spans)
+    return sorted([*((*span, _votes(text, *span)) for span in strict), *_loose_spans(text, strict)])
 
 
 def candidate_spans(text: Column) -> Column:
@@ -173,12 +218,17 @@ def train_span_classifier(patterns: list[tuple[int, str, int]]) -> dict[tuple[in
     """Probability of personal data for each (kind, votes) pattern, given how often each occurs.
 
     A logistic classifier over the features of a span is trained on the labels that
-    :func:`estimate_labels` finds.
+    :func:`estimate_labels` finds for the looser candidates, and on the strict patterns' spans as
+    sure examples of personal data.
     """
     if not patterns:
         return {}
     counts = np.array([p[2] for p in patterns], float)
-    labels = estimate_labels(parse_votes([p[1][:3] for p in patterns]), counts)
+    labels = np.ones(len(patterns))
+    loose = np.array([p[0] >= STRICT for p in patterns])
+    if loose.any():
+        votes = parse_votes([p[1][:3] for p in patterns])
+        labels[loose] = estimate_labels(votes[loose], counts[loose])
     rows = np.array([_features(kind, v) for kind, v, _ in patterns])
     weights = fit_logistic(rows, labels, np.sqrt(counts))  # the root lets rare patterns keep a say
     return dict(zip([(kind, v) for kind, v, _ in patterns], 1 / (1 + np.exp(-rows @ weights))))

@@ -112,6 +112,18 @@ def test_personal_data_is_found_and_masked(spark):
     assert masked == {1: "write to <email> now", 2: None, 3: "plain words only", 4: 'token = "<secret>" end'}
 
 
+def test_national_numbers_and_parts_of_joined_ones_are_masked(spark):
+    # All numbers and the keys are made up for the test.
+    texts = {"ring +1 (826) 555-4081 190.137.223.204 today": "ring <number> <ip> today",
+             "ring +1 (826) 555-4081 today": "ring <phone> today", "or (826) 555-4081 then": "or <number> then",
+             "ssn 078-05-1120 was": "ssn <number> was", "passport X12345678 was": "passport <number> was",
+             "on 2024-01-15 12:30 we": "on 2024-01-15 12:30 we", "sold 1 000 000 units": "sold 1 000 000 units"}
+    rows = [(i, t, None) for i, t in enumerate(texts)]
+    rows += [(100 + i, f'token = "4f9a8b7c6d5e4f3a2b{i}c" and 98079157628044{i} units', None) for i in range(10, 40)]
+    masked = {r.doc_id: r.text for r in mask_personal_data(spark.createDataFrame(rows, DOCS)).collect()}
+    assert [masked[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_quality_agrees_with_labels(spark, small_tables):
     folder = str(Path(small_tables).with_name("sf0.1"))
     labels = read_table(spark, folder, "labels")
