@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadledger.llm.fingerprint_blocks import differing_bits, near_fingerprints
+from leadledger.llm.fingerprint_blocks import differing_bits, near_pairs
 from leadledger.llm.tables import settle
 
 #: Most votes that one occurrence of a term has.
@@ -69,14 +69,23 @@ def hex_digits(fingerprint: Column) -> Column:
     return F.lpad(F.lower(F.hex(fingerprint)), 16, "0")
 
 
-def first_near(prints: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``prints`` with ``near_id``: the smallest id whose fingerprint differs in at most two bits.
+def first_near(prints: DataFrame, id_col: str = "doc_id", radius: int = 2) -> DataFrame:
+    """``prints`` with ``near_id`` and ``near``, from all pairs within ``radius`` bits.
 
-    The document itself and exact copies count, so ``near_id`` is never null. The search goes
-    through permuted block tables (see ``fingerprint_blocks``) over distinct fingerprints.
+    ``near_id`` is the smallest id whose fingerprint is near; the document itself and exact copies
+    count, so it is never null. ``near`` holds all other near fingerprints in order. Only the
+    document with the smallest id of each fingerprint has it, and it is null for copies:
+    their neighbours are the same. The search goes through permuted block tables (see
+    ``fingerprint_blocks``) over distinct fingerprints.
     """
     distinct = settle(prints.groupBy("fingerprint").agg(F.min(id_col).alias("id")))
-    smallest = near_fingerprints(distinct).groupBy("high").agg(F.min("low").alias("low"))
-    near = distinct.join(smallest, F.col("id") == F.col("high"), "left").select(
-        "fingerprint", F.coalesce("low", "id").alias("near_id"))
-    return prints.join(near, "fingerprint").select(*[prints[f"`{c}`"] for c in prints.columns], "near_id")
+    pairs = settle(near_pairs(distinct, radius))
+    found = (pairs.select("left", "right", "right_id").union(pairs.select("right", "left", "left_id"))
+             .toDF("of", "other", "other_id").groupBy("of")
+             .agg(F.min("other_id").alias("low"), F.sort_array(F.collect_list("other")).alias("others")))
+    near = distinct.join(found, F.col("fingerprint") == F.col("of"), "left").select(
+        "fingerprint", F.col("id").alias("first_id"), F.least("low", "id").alias("near_id"),
+        F.coalesce("others", F.array().cast("array<bigint>")).alias("others"))
+    own = F.when(prints[f"`{id_col}`"] == F.col("first_id"), F.col("others"))
+    return prints.join(near, "fingerprint").select(
+        *[prints[f"`{c}`"] for c in prints.columns], "near_id", own.alias("near"))

@@ -1,7 +1,7 @@
-"""Finding 64-bit fingerprints that differ in at most two bits.
+"""Finding 64-bit fingerprints that differ in few bits.
 
-A fingerprint is cut into four blocks of 16 bits. Two differing bits touch at most two
-blocks, so close fingerprints agree in the other two: there is one table for each
+For a radius of r bits a fingerprint is cut into r + 2 blocks. The differing bits touch at most
+r of them, so close fingerprints agree in two others: there is one table for each
 choice of two blocks, keyed by them, and only rows with the same key are compared.
 """
 
@@ -12,15 +12,20 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_BLOCKS = [0xFFFF << shift for shift in (0, 16, 32, 48)]
-
-
 def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-#: The bits that each table's key keeps.
-KEY_MASKS = [_signed(a | b) for a, b in combinations(_BLOCKS, 2)]
+def key_masks(radius: int) -> list[int]:
+    """The bits that each table's key keeps."""
+    if not 0 <= radius <= 62:
+        raise ValueError("the radius must be from 0 to 62 bits")
+    edges = [64 * i // (radius + 2) for i in range(radius + 3)]
+    blocks = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
+    return [_signed(a | b) for a, b in combinations(blocks, 2)]
+
+
+_FLIPS = [0, *(_signed(1 << i) for i in range(64))]
 
 
 def differing_bits(a: Column, b: Column) -> Column:
@@ -28,6 +33,52 @@ def differing_bits(a: Column, b: Column) -> Column:
     return F.bit_count(a.bitwiseXOR(b))
 
 
+def _shared_keys(prints: DataFrame, radius: int) -> DataFrame:
+    """``prints`` once for each ``table`` and ``key`` that they share with others, and its ``rows``."""
+    keyed = prints.select(
+        "id", "fingerprint",
+        F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m)) for m in key_masks(radius)]))
+        .alias("table", "key"))
+    sizes = keyed.groupBy("table", "key").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    return keyed.join(sizes, ["table", "key"])
+
+
+def _places(prints: DataFrame, bits: int) -> DataFrame:
+    """Each row of ``prints`` with every ``place`` that differs from its fingerprint in up to ``bits`` bits."""
+    places = prints.withColumn("place", F.col("fingerprint"))
+    for step in range(bits):
+        places = places.withColumn("flip", F.explode(F.array(*[F.lit(f).cast("bigint") for f in _FLIPS])))
+        places = places.withColumn("place", F.col("place").bitwiseXOR(F.col("flip"))).drop("flip")
+        places = places.distinct() if step else places
+    return places
+
+
+def near_pairs(prints: DataFrame, radius: int = 2, crowd: int = 64) -> DataFrame:
+    """All pairs of fingerprints that differ in 1 to ``radius`` bits, each pair once.
+
+    ``prints`` has one row per distinct fingerprint: ``id`` and ``fingerprint`` (bigint). The result
+    has both fingerprints, ``left`` below ``right``, and their ids, ``left_id`` and ``right_id``.
+
+    Keys with up to ``crowd`` rows are joined with themselves. In larger ones most rows may be far
+    from each other, so there each fingerprint visits the places within half the radius, and
+    only those that meet are compared. No pair is lost, and for even radii none is compared
+    in vain. A place costs 65 times more rows with every two bits of radius.
+    """
+    shared = _shared_keys(prints, radius)
+    few = shared.where(F.col("rows") <= crowd)
+    many = shared.where(F.col("rows") > crowd).select("id", "fingerprint").distinct()
+
+    def compared(a: DataFrame, b: DataFrame, on: list[str]) -> DataFrame:
+        left, right = F.col("a.fingerprint"), F.col("b.fingerprint")
+        return (a.alias("a").join(b.alias("b"), on)
+                .where((left < right) & (differing_bits(left, right) <= radius))
+                .select(left.alias("left"), right.alias("right"),
+                        F.col("a.id").alias("left_id"), F.col("b.id").alias("right_id")))
+
+    met = compared(_places(many, radius // 2), _places(many, (radius + 1) // 2), ["place"])
+    return compared(few, few, ["table", "key"]).union(met).distinct()
+
+
 def near_fingerprints(prints: DataFrame, crowd: int = 64) -> DataFrame:
     """Links ``high``, ``low`` between ids whose fingerprints differ in one or two bits.
 
@@ -40,12 +91,7 @@ def near_fingerprints(prints: DataFrame, crowd: int = 64) -> DataFrame:
     meet somewhere, at most 65 can meet in one place, and each visitor is linked to the
     smallest. So every row makes a bounded number of others, and no link is lost.
     """
-    keyed = prints.select(
-        "id", "fingerprint",
-        F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m)) for m in KEY_MASKS]))
-        .alias("table", "key"))
-    sizes = keyed.groupBy("table", "key").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
-    shared = keyed.join(sizes, ["table", "key"])
+    shared = _shared_keys(prints, 2)
     few = shared.where(F.col("rows") <= crowd)
     a, b = few.alias("a"), few.alias("b")
     pairs = a.join(b, ["table", "key"]).where(
@@ -53,12 +99,7 @@ def near_fingerprints(prints: DataFrame, crowd: int = 64) -> DataFrame:
         & (differing_bits(F.col("a.fingerprint"), F.col("b.fingerprint")) <= 2)
     ).select(F.col("a.id").alias("high"), F.col("b.id").alias("low"))
 
-    flips = F.array(F.lit(0).cast("bigint"), *[F.lit(_signed(1 << i)) for i in range(64)])
-    visits = (
-        shared.where(F.col("rows") > crowd).select("id", "fingerprint").distinct()
-        .select("id", "fingerprint", F.explode(flips).alias("flip"))
-        .select("id", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("place"))
-    )
+    visits = _places(shared.where(F.col("rows") > crowd).select("id", "fingerprint").distinct(), 1)
     met = visits.groupBy("place").agg(F.collect_list("id").alias("ids")).where(F.size("ids") > 1)
     stars = met.select(F.explode("ids").alias("high"), F.array_min("ids").alias("low"))
     return pairs.union(stars.where("high != low")).distinct()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leadledger.llm.chat_format import format_chats, formatted_text, read_turns, text_part, trained_text
 from leadledger.llm.components import connected_components
 from leadledger.llm.document_fingerprints import fingerprints, first_near
-from leadledger.llm.fingerprint_blocks import near_fingerprints
+from leadledger.llm.fingerprint_blocks import near_fingerprints, near_pairs
 from leadledger.llm.source_mix import mix_sources, mixed_documents
 from leadledger.llm.url_filters import judge_pages, propagate
 from leadledger.llm.vector_search import nearest_vectors
@@ -32,6 +32,25 @@ def test_near_fingerprints_keep_every_link_in_crowds_too(spark):
         assert lowest == plain
 
 
+def test_near_pairs_are_complete_for_any_radius(spark):
+    draw = random.Random(2)
+    centres = [draw.getrandbits(63) for _ in range(4)]
+    prints = sorted({c ^ sum({1 << draw.randrange(63) for _ in range(2)}) for c in centres for _ in range(12)})
+    table = spark.createDataFrame([*enumerate(prints)], "id long, fingerprint long")
+    for radius in (0, 1, 2, 3):
+        plain = {(p, q) for p in prints for q in prints if p < q and (p ^ q).bit_count() <= radius}
+        for crowd in (3, 1000):
+            found = [(r.left, r.right) for r in near_pairs(table, radius, crowd).collect()]
+            assert len(found) == len(plain) and set(found) == plain
+
+
+def test_a_document_between_two_others_lists_both(spark):
+    prints = spark.createDataFrame([(1, 0b0011), (2, 0b1100_0000), (3, 0b0100_0001), (4, 0b0100_0001)],
+                                   "doc_id long, fingerprint long")
+    rows = {r.doc_id: (r.near_id, r.near) for r in first_near(prints).collect()}
+    assert rows == {1: (1, [0b0100_0001]), 2: (2, [0b0100_0001]), 3: (1, [0b0011, 0b1100_0000]), 4: (1, None)}
+
+
 def test_components_of_chains_stars_and_nothing(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3)]
     table = spark.createDataFrame(links, "a long, b long")
