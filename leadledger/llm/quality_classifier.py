@@ -41,16 +41,33 @@ LIMITS = {
 }
 
 
-def _measures(text: str) -> tuple[list[float], Counter]:
-    """The shares of :data:`LIMITS` and the word features of a whole text."""
-    symbols = upper = letters = chars = words = repeats = bare = long = 0
+#: Words that are searched for repetition together: the share of repeated words grows with their number.
+WINDOW = 10_000
+
+
+def _uncased(word: str) -> bool:
+    """Whether ``word`` has letters, and all are of scripts without capital and small ones."""
+    return (not word.isascii() and word.lower() == word.upper() and not word.islower()
+            and any(map(str.isalpha, word)))
+
+
+def _measures(text: str) -> tuple[list[float | None], Counter]:
+    """The shares of :data:`LIMITS` and the word features of a whole text.
+
+    A share is None where it says nothing: short words are told by their small letters, which
+    texts in scripts without case don't have, and capitals are counted among the letters A to Z,
+    which may be no more than some abbreviations in texts of other scripts.
+    """
+    symbols = upper = letters = chars = words = repeats = bare = long = uncased = foreign = 0
     features: Counter = Counter()
-    last, distinct = None, set()
+    last, distinct, seen, said = None, set(), 0, 0
     for piece in text_pieces(text):
         data = piece.encode()
         chars += len(data)
         odd = data.translate(None, _PLAIN)
-        symbols += len(odd) - len(odd.translate(None, _ASCII))
+        beyond = len(odd.translate(None, _ASCII))
+        foreign += beyond
+        symbols += len(odd) - beyond
         upper += len(data) - len(data.translate(None, _UPPER))
         letters += len(data) - len(data.translate(None, _LETTERS))
         found = piece.split()
@@ -59,17 +76,29 @@ def _measures(text: str) -> tuple[list[float], Counter]:
         words += len(found)
         same = sum(map(operator.eq, found, found[1:])) + (found[0] == last)
         last = found[-1]
-        distinct.update(found)
+        at = 0
+        while at < len(found):
+            part = found[at:at + WINDOW - seen]
+            distinct.update(part)
+            at, seen = at + len(part), seen + len(part)
+            if seen == WINDOW:
+                said += seen - len(distinct)
+                distinct, seen = set(), 0
         repeats += same
         ends = Counter([w[-2:] for w in found])
         features.update(ends)
         features["<same>"] += same
         long += len(found) - sum([len(w) <= 3 and w.islower() for w in found])
+        if not piece.isascii():
+            uncased += sum(map(_uncased, found))
         bare += sum(n for end, n in ends.items() if len(end) == 1 and not end.isalnum())
     n = max(words, 1)
-    return [symbols / max(chars, 1), upper / max(letters, 1), repeats / n, bare / n,
-            long / (n + 3),  # a few long words alone say little
-            1 - len(distinct) / n], features
+    said += seen - len(distinct)
+    cased = words - uncased
+    return [symbols / max(chars, 1), upper / max(letters, 1) if foreign <= letters else None, repeats / n, bare / n,
+            # A few long words alone say little, and so do those among words without case.
+            (long - uncased) / (cased + 3) if 2 * uncased < n else None,
+            said / n], features
 
 
 def votes_on(text: str) -> str:
@@ -77,7 +106,7 @@ def votes_on(text: str) -> str:
     shares, features = _measures(text)
     if not features:
         return "1" * len(LIMITS)
-    return "".join("0" if share <= low else "1" if share >= high else "-"
+    return "".join("-" if share is None else "0" if share <= low else "1" if share >= high else "-"
                    for share, (low, high) in zip(shares, LIMITS.values()))
 
 

@@ -13,7 +13,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from leadledger.llm.personal_data import find_personal_data, mask_personal_data, strict_spans
-from leadledger.llm.quality_classifier import classify_quality
+from leadledger.llm.quality_classifier import classify_quality, votes_on
 from leadledger.llm.sentencepiece_codec import PieceCodec
 from leadledger.llm.simhash_dedup import near_duplicate_groups, text_fingerprint
 from leadledger.llm.tables import read_table
@@ -129,3 +129,19 @@ def test_quality_agrees_with_labels(spark, small_tables):
     labels = read_table(spark, folder, "labels")
     scored = classify_quality(read_table(spark, folder, "documents")).join(labels, "doc_id").toPandas()
     assert (scored["keep"] == (scored["quality"] == 1)).mean() > 0.98
+
+
+def test_clean_texts_without_case_and_long_ones_raise_no_alarm(spark):
+    draw = random.Random(8)
+    # Made-up words of Hebrew letters, with an abbreviation in capitals.
+    words = ["".join(draw.choice("אבגדהוזחטיכלמנסעפצקרשת") for _ in range(draw.randint(2, 7))) for _ in range(900)]
+    texts = [" ".join([*draw.choices(words, k=80), "USB"]) for _ in range(60)]
+    assert not any("1" in votes_on(t) for t in texts)
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], DOCS)
+    assert classify_quality(docs).where("keep").count() == len(texts)
+    # As in books, few words are frequent and many are rare.
+    ranks = range(1, 20_001)
+    book = " ".join(draw.choices([f"w{'abcdefghij'[r % 10]}{r if r > 99 else ''}" for r in ranks],
+                                 [1 / r for r in ranks], k=300_000))
+    assert votes_on(book)[-1] == "0"
+    assert votes_on("the same old line " * 50_000)[-1] == "1"
