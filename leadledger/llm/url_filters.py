@@ -1,8 +1,8 @@
 """Allowing and blocking web pages by host rules, and by host trust where no rule speaks.
 
 Trust spreads from hosts whose pages are allowed to the hosts they link to; distrust spreads
-backwards from hosts whose pages are blocked to the hosts that link to them. Both are
-personalised PageRank: each host restarts at its own seed.
+backwards from hosts whose pages are blocked to the hosts that link to them. Both are damped
+averages over a host's own links, from 0 to 1 however many links it has.
 """
 
 from __future__ import annotations
@@ -59,10 +59,11 @@ def propagate(seeds: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
               max_rounds: int = 50) -> DataFrame:
     """``host``, ``trust`` and ``distrust`` after spreading the seeds over ``edges``.
 
-    ``seeds`` has each host's own trust and distrust from 0 to 1. Scores are scaled so that a
-    host without links keeps its seed. Rounds end when no score moves by more than
-    ``tolerance``; each is stored in the shared checkpoint folder. Trust leaves a host in
-    proportion to its links, distrust enters its sources in proportion to theirs.
+    ``seeds`` has each host's own trust and distrust from 0 to 1. Distrust is the chance that a walk
+    from the host along links stops at a blocked page: at each host it stops with the chance of the
+    host's seed, else it goes on with the chance ``damping``. Trust is the same for allowed pages
+    and a walk against the links. A host without links keeps its seed. Rounds end when no score
+    moves by more than ``tolerance``; each is stored in the shared checkpoint folder.
     """
     edges = settle(edges)
     kinds = F.explode(F.array(
@@ -70,8 +71,8 @@ def propagate(seeds: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         F.struct(F.lit("distrust").alias("kind"), F.col("target").alias("giver"),
                  F.col("source").alias("taker"))))
     flows = edges.select("links", kinds.alias("e")).select("e.*", "links")
-    given = flows.groupBy("kind", "giver").agg(F.sum("links").alias("all_links"))
-    flows = settle(flows.join(given, ["kind", "giver"]).select(
+    own_links = flows.groupBy("kind", "taker").agg(F.sum("links").alias("all_links"))
+    flows = settle(flows.join(own_links, ["kind", "taker"]).select(
         "kind", "giver", "taker", (F.col("links") / F.col("all_links")).alias("share")))
     own = settle(
         seeds.select("host", F.expr("stack(2, 'trust', trust, 'distrust', distrust) as (kind, seed)"))
@@ -84,7 +85,7 @@ def propagate(seeds: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         passed = passed.withColumnRenamed("taker", "host")
         changed = settle(
             scores.join(passed, ["kind", "host"], "left")
-            .withColumn("next", F.col("seed") + damping * F.coalesce("passed", F.lit(0.0)))
+            .withColumn("next", F.col("seed") + damping * (1 - F.col("seed")) * F.coalesce("passed", F.lit(0.0)))
             .select("kind", "host", "seed", F.col("next").alias("score"),
                     F.abs(F.col("next") - F.col("score")).alias("moved")))
         scores = changed.drop("moved")

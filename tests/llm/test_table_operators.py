@@ -106,6 +106,22 @@ def test_trust_spreads_along_links(spark):
     assert scores == {"a": (1.0, 0.7225), "b": (0.85, 0.85), "c": (0.7225, 1.0)}
 
 
+def test_one_bad_link_among_many_blocks_no_host(spark):
+    links = "".join(f'<a href="http://site{i}.com/">' for i in range(300)) + '<a href="http://bad.net/">'
+    pages = spark.createDataFrame([(1, "http://large.com/", links), (2, "http://bad.net/", None),
+                                   (3, "http://farm.com/", '<a href="http://bad.net/">' * 9)],
+                                  "page_id long, url string, html string")
+    rows = {r.page_id: r for r in judge_pages(pages, [], ["net/"]).collect()}
+    assert {i: r.verdict for i, r in rows.items()} == {1: "allow", 2: "block", 3: "block"}
+    assert round(rows[1].distrust, 6) == round(0.85 / 301, 6)
+
+
+def test_scores_stay_below_one_in_circles_of_links(spark):
+    seeds = spark.createDataFrame([("a", 0.0, 1.0), ("b", 0.0, 0.5)], "host string, trust double, distrust double")
+    edges = spark.createDataFrame([("a", "b", 1), ("b", "a", 1)], "source string, target string, links long")
+    assert {r.host: round(r.distrust, 4) for r in propagate(seeds, edges).collect()} == {"a": 1.0, "b": 0.925}
+
+
 def test_nearest_vectors_recall_copies_and_odd_rows(spark):
     draw = np.random.default_rng(3)
     vectors = [(i, [float(x) for x in draw.normal(size=16)]) for i in range(3000)]
