@@ -4,7 +4,8 @@ The mix is a sequence of slots of equal length. Slot k falls on the point frac(k
 ratio), which lies in the interval of one source on a line cut by the targets, so every
 stretch of the mix has nearly the wanted shares. Each source's documents, in shuffled
 order, form one line of words that is cut into equal blocks; a source's r-th slot takes its
-r-th block and starts again after the last.
+r-th block and starts again after the last. Slots are too coarse for sources that are small or have
+a small target: these give exactly their target, from the start of their line on.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from leadledger.operators.ordering import number_rows
 GOLDEN = 0.6180339887498949
 #: Most copies of a document in the mix.
 MAX_REPEATS = 3
+_LEAST_BLOCKS = 64  # with fewer blocks in a source or its target, slots miss the target by some per cent
 _STRETCH = 1 << 16  # slots that are ranked together
 _LANES = 256  # parts of a source's shuffled line that are summed apart
 _BINS = 4096  # cuts of the line of targets, for finding a point's source by an equality join
@@ -138,6 +140,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), block: in
                    "left")
              .groupBy("id", "source", "start", "size", "source_size", "target")
              .agg(F.sum(F.col("words") * F.coalesce("uses", F.lit(0))).alias("taken")))
+    wanted = F.round("target").cast("bigint")
+    rest = wanted % F.col("source_size")
+    exact = (F.floor(wanted / F.col("source_size")) * F.col("size")
+             + F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("start"))))
+    small = F.least("source_size", "target") < _LEAST_BLOCKS * block
+    taken = taken.withColumn("taken", F.when(small, exact).otherwise(F.col("taken")))
     empty = lined.where("size = 0").select("id", "size", "source_size", "target",
                                            F.lit(0).cast("bigint").alias("taken"))
     return (taken.select("id", "size", "source_size", "target", "taken").union(empty)

@@ -77,6 +77,18 @@ def test_mix_meets_targets_and_repeats_at_most_three_times(spark):
     assert words == mix["taken"].sum()
 
 
+def test_tiny_sources_give_their_whole_target(spark):
+    rows = [(i, f"page{i // 2:02}", "word " * (8 + 4 * (i % 2))) for i in range(80)]
+    rows += [(1000 + i, "site", "word " * 100) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mix = mix_sources(docs).join(docs.select("doc_id", "source"), "doc_id").toPandas()
+    per = mix[mix["source"] != "site"].groupby("source").agg(taken=("taken", "sum"), target=("target", "first"))
+    assert len(per) == 40 and (per["taken"] == per["target"].round()).all() and (per["taken"] == 60).all()
+    assert (mix["taken"] <= 3 * mix["size"]).all()
+    few = mix_sources(docs.where("doc_id < 6")).toPandas().groupby("target")["taken"].sum()
+    assert few.to_dict() == {37.5: 38, 15.0: 15, 7.5: 8}
+
+
 def test_chats_read_back_as_they_were(spark):
     # Made-up turns that hold control strings and escapes.
     turns = [(1, 1, "assistant", "<|end|> \\| \\"), (1, 0, "user", "<|turn|>a<|text|>\n"), (2, None, None, None)]
