@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from leadledger.llm.document_fingerprints import hex_digits
 from leadledger.llm.personal_data import find_personal_data, span_digests
 from leadledger.llm.quality_classifier import classify_quality
+from leadledger.llm.secret_scan import find_secrets, secret_digests
 from leadledger.llm.sentencepiece_codec import encode_digests
 from leadledger.llm.simhash_dedup import near_duplicate_groups
 from leadledger.llm.source_mix import mix_sources
-from leadledger.llm.tables import read_table
+from leadledger.llm.tables import bound_batches, read_table
 from leadledger.llm.token_counts import count_tokens
 from leadledger.llm.url_filters import judge_pages
 from leadledger.llm.vector_search import nearest_vectors
@@ -73,3 +74,9 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents the quality classifier keeps."""
     return classify_quality(read_table(spark, tables_dir, "documents"))
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where documents hold passwords, keys and other secrets."""
+    bound_batches(spark)
+    return secret_digests(find_secrets(read_table(spark, tables_dir, "documents")))
