@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadledger.schemas import FLAG_FALSE, FLAG_TRUE
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def money_or_zero(text: Column) -> Column:

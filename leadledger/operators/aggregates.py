@@ -29,6 +29,20 @@ def conversion_measures(
     ]
 
 
+def per_deal_id(deals: DataFrame, keys: Sequence[Column] = (), measures: Sequence[Column] = ()) -> DataFrame:
+    """One row per deal id (null too) and ``keys``, with ``is_paid`` if any of its rows is paid.
+
+    Counting these rows counts distinct deals and distinct paid deals at once, where two distinct counts
+    would send every row twice. ``measures`` are carried along.
+    """
+    return deals.groupBy(*keys, "deal_id").agg(F.bool_or("is_paid").alias("is_paid"), *measures)
+
+
+def distinct_deals() -> tuple[Column, Column]:
+    """Distinct non-null deal ids, and those with a paid row, over :func:`per_deal_id`."""
+    return F.count("deal_id"), F.count(F.when(F.col("is_paid"), F.col("deal_id")))
+
+
 def conversion_by(deals: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     """Per group: deals, paid, revenue and conversion_pct (2 decimals, half-even).
 

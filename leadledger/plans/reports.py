@@ -19,10 +19,13 @@ from leadledger.functions import is_lost, owner_label, pct, round_half_even
 from leadledger.operators.aggregates import (
     conversion_by,
     conversion_measures,
+    distinct_deals,
     money_sum,
+    per_deal_id,
     rounded_conversion,
 )
 from leadledger.operators.ordering import number_rows, number_small, top_k
+from leadledger.operators.statistics import RankedValues, describe, value_counts
 from leadledger.session import stored_once
 from leadledger.schemas import (
     CITY_UNKNOWN,
@@ -57,26 +60,38 @@ def kpi_dashboard(deals: DataFrame, spend: DataFrame) -> DataFrame:
     Leads and buyers count distinct non-null deal ids; ARPU averages the
     first payment over paid rows. Ratios are 0 when the denominator is 0.
     """
-    per_deal = deals.agg(
-        money_sum("initial_amount_paid").alias("revenue"),
-        F.count_distinct("deal_id").alias("leads"),
-        F.count_distinct(F.when(F.col("is_paid"), F.col("deal_id"))).alias("buyers"),
-        F.sum(F.when(F.col("is_paid"), F.col("initial_amount_paid"))).alias("_paid_sum"),
-        F.count_if(F.col("is_paid")).alias("_paid_rows"),
-    ).withColumn("_spend", spend.agg(money_sum("spend")).scalar())
-    revenue = F.col("revenue")
-    buyers = F.col("buyers")
-    total_spend = F.col("_spend")
-    return per_deal.select(
+    leads, buyers = distinct_deals()
+    totals = per_deal_id(deals, measures=deal_sums()).agg(
+        leads.alias("leads"), buyers.alias("buyers"),
+        *[F.sum(name).alias(name) for name in ("revenue", "paid_sum", "paid_rows")])
+    return headline_figures(totals.withColumn("spend", spend.agg(money_sum("spend")).scalar()))
+
+
+def deal_sums() -> list[Column]:
+    """What the headline figures need of deals besides distinct counts; sums of parts can be added up."""
+    return [
+        F.sum("initial_amount_paid").alias("revenue"),
+        F.sum(F.when(F.col("is_paid"), F.col("initial_amount_paid"))).alias("paid_sum"),
+        F.count_if(F.col("is_paid")).alias("paid_rows"),
+    ]
+
+
+def headline_figures(totals: DataFrame) -> DataFrame:
+    """The dashboard row from one row of totals: :func:`deal_sums`, ``leads``, ``buyers`` and ``spend``."""
+    nothing = F.lit(0)
+    totals = totals.select(*[F.coalesce(c, nothing).cast(MONEY).alias(c) for c in ("revenue", "spend", "paid_sum")],
+                           *[F.coalesce(c, nothing).cast("bigint").alias(c) for c in ("leads", "buyers", "paid_rows")])
+    revenue, buyers, total_spend = F.col("revenue"), F.col("buyers"), F.col("spend")
+    return totals.select(
         "revenue",
-        total_spend.alias("spend"),
+        "spend",
         pct(revenue - total_spend, total_spend, 0.0).alias("romi_pct"),
         "leads",
         "buyers",
         pct(buyers, F.col("leads"), 0.0).alias("conversion_pct"),
         F.when(
-            (buyers > 0) & (F.col("_paid_rows") > 0),
-            _double(F.col("_paid_sum")) / _double(F.col("_paid_rows")),
+            (buyers > 0) & (F.col("paid_rows") > 0),
+            _double(F.col("paid_sum")) / _double(F.col("paid_rows")),
         ).otherwise(F.lit(0.0)).alias("arpu"),
         F.when(buyers > 0, _double(total_spend) / _double(buyers)).otherwise(F.lit(0.0)).alias("cac"),
     )
@@ -84,10 +99,9 @@ def kpi_dashboard(deals: DataFrame, spend: DataFrame) -> DataFrame:
 
 def sales_funnel(contacts: DataFrame, deals: DataFrame) -> DataFrame:
     """Contacts -> deals -> paid deals: three independent counts and step rates."""
-    counts = deals.agg(
-        F.count_distinct("deal_id").alias("deals"),
-        F.count_distinct(F.when(F.col("is_paid"), F.col("deal_id"))).alias("paid"),
-    ).withColumn("_contacts", contacts.agg(F.count(F.lit(1))).scalar())
+    all_deals, paid = distinct_deals()
+    counts = per_deal_id(deals).agg(all_deals.alias("deals"), paid.alias("paid")).withColumn(
+        "_contacts", contacts.agg(F.count(F.lit(1))).scalar())
     v1, v2, v3 = F.col("_contacts"), F.col("deals"), F.col("paid")
     names = ("step", "step_name", "volume", "pct_of_first", "pct_of_previous")
     rows = counts.select(
@@ -364,12 +378,10 @@ def sales_funnel_by_owner(contacts: DataFrame, deals: DataFrame) -> DataFrame:
     contact_side = contacts.groupBy(F.col("contact_owner_name").alias("owner")).agg(
         F.count(F.lit(1)).alias("contacts")
     )
-    deal_side = deals.where(F.col("deal_owner_name").isNotNull()).groupBy(
-        F.col("deal_owner_name").alias("owner")
-    ).agg(
-        F.count_distinct("deal_id").alias("deals"),
-        F.count_distinct(F.when(F.col("is_paid"), F.col("deal_id"))).alias("paid"),
-    )
+    all_deals, paid = distinct_deals()
+    owned = deals.where(F.col("deal_owner_name").isNotNull())
+    deal_side = per_deal_id(owned, [F.col("deal_owner_name").alias("owner")]).groupBy("owner").agg(
+        all_deals.alias("deals"), paid.alias("paid"))
     zero = F.lit(0).cast("bigint")
     joined = contact_side.join(deal_side, "owner", "full").select(
         "owner",
@@ -557,10 +569,14 @@ def call_p99(calls: DataFrame, q: float = CALL_QUANTILE) -> Column:
 
 def trim_call_outliers(calls: DataFrame, floor: int = MIN_CALL_SECONDS,
                        q: float = CALL_QUANTILE) -> DataFrame:
-    """Normal calls: ``floor <= duration <= p99``, all columns unchanged."""
-    d = F.col("duration_seconds")
-    bound = calls.withColumn("_p99", call_p99(calls, q))
-    return bound.where((d >= floor) & (d <= F.col("_p99"))).drop("_p99")
+    """Normal calls: ``floor <= duration <= p99``, all columns unchanged.
+
+    The calls are stored once; the cut comes from the counts of their durations.
+    """
+    calls = stored_once(calls)
+    cut = RankedValues(value_counts(calls, {"duration_seconds": F.col("duration_seconds")})).quantile(
+        "duration_seconds", q)
+    return calls.where(F.col("duration_seconds").between(floor, cut))
 
 
 def duration_segments(calls: DataFrame, upper: Column, floor: int = MIN_CALL_SECONDS) -> DataFrame:
@@ -629,46 +645,39 @@ def call_activity_by_owner(calls: DataFrame, floor: int = MIN_CALL_SECONDS,
 # Descriptive statistics
 
 
+def _stat_rows(stats: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """``stats`` by table and column, rounded half to even to 2 decimals; nulls for columns without values."""
+    names = F.array(*[F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                               F.lit(f"{table}.{column}").alias("name")) for table, column in columns])
+    rows = stats.sparkSession.range(1).select(F.inline(names)).join(stats, "name", "left")
+    return rows.select("table_name", "column_name", *[
+        round_half_even(F.col(c), 2).alias(c) for c in ("mean", "median", "mode", "value_range", "stddev")])
+
+
+def _named_counts(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
+    return value_counts(df, {f"{table}.{c}": F.col(c) for c in columns})
+
+
 def column_stats(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
-    """Mean, median, mode (smallest on a tie), range and sample stddev per column.
+    """Mean, median, mode (smallest on a tie), range and sample stddev per column."""
+    return _stat_rows(describe(RankedValues(_named_counts(df, table, columns))), [(table, c) for c in columns])
+
+
+def numeric_profile(deals: DataFrame, calls: DataFrame, spend: DataFrame, floor: int = MIN_CALL_SECONDS,
+                    q: float = CALL_QUANTILE) -> DataFrame:
+    """Statistics of deal amounts, normal call durations and spend traffic columns.
 
-    One aggregation pass over ``df`` for all ``columns``, rounded half to even
-    to 2 decimals; rows with no values give nulls.
+    Each table is read once, for the counts of its values. Which calls are normal follows from the
+    counts of all durations.
     """
-    aggs = []
-    for c in columns:
-        x = F.col(c).cast("double")
-        aggs += [
-            F.avg(x).alias(f"{c}__mean"),
-            F.median(x).alias(f"{c}__median"),
-            F.mode(x, True).alias(f"{c}__mode"),
-            (F.max(x) - F.min(x)).alias(f"{c}__range"),
-            F.stddev_samp(x).alias(f"{c}__std"),
-        ]
-    one = df.agg(*aggs)
-    rows = one.select(
-        _rows(*[
-            F.struct(
-                F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-                round_half_even(F.col(f"{c}__mean"), 2).alias("mean"),
-                round_half_even(F.col(f"{c}__median"), 2).alias("median"),
-                round_half_even(F.col(f"{c}__mode"), 2).alias("mode"),
-                round_half_even(F.col(f"{c}__range"), 2).alias("value_range"),
-                round_half_even(F.col(f"{c}__std"), 2).alias("stddev"),
-            )
-            for c in columns
-        ])
-    )
-    return rows
-
-
-def numeric_profile(deals: DataFrame, calls: DataFrame, spend: DataFrame) -> DataFrame:
-    """Statistics of deal amounts, normal call durations and spend traffic columns."""
-    return (
-        column_stats(deals, "deals", ["initial_amount_paid", "offer_total_amount"])
-        .unionByName(column_stats(trim_call_outliers(calls), "calls", ["duration_seconds"]))
-        .unionByName(column_stats(spend, "spend", ["impressions", "clicks", "spend"]))
-    )
+    columns = {"deals": (deals, ["initial_amount_paid", "offer_total_amount"]),
+               "calls": (calls, ["duration_seconds"]), "spend": (spend, ["impressions", "clicks", "spend"])}
+    counts = [_named_counts(df, table, names) for table, (df, names) in columns.items()]
+    values = RankedValues(counts[0].union(counts[1]).union(counts[2]))
+    durations = "calls.duration_seconds"
+    cut = values.quantile(durations, q)
+    within = {} if cut is None else {durations: (floor, cut)}
+    return _stat_rows(describe(values, within), [(t, c) for t, (_, names) in columns.items() for c in names])
 
 
 def field_completeness(df: DataFrame, exclude: tuple[str, ...] = ("row_seq",),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from leadledger.functions import pct
 from leadledger.operators.aggregates import money_sum
 
-SLA_PATTERN = r"^(\d+):([0-5]\d):([0-5]\d)$"
+SLA_PATTERN = r"^(\d+):([0-5]\d):([0-5]\d)\z"
 WITHIN_SECONDS = 60 * 60
 
 

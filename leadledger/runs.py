@@ -380,13 +380,13 @@ def stream_monthly_deal_counts(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def csv_export_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = output_dir(spark, "csv_export_round_trip", "deals_csv")
+    path = os.path.join(_output(spark, "csv_export_round_trip", tables_dir), "deals_csv")
     csv.write_csv_folder(_deals(spark, tables_dir), path)
     return csv.read_csv_table(spark, path, CLEAN_DEALS)
 
 
 def csv_null_token_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = output_dir(spark, "csv_null_token_reload", "raw_deals_csv")
+    path = os.path.join(_output(spark, "csv_null_token_reload", tables_dir), "raw_deals_csv")
     csv.write_csv_folder(tables.read_raw_deals(spark, tables_dir), path)
     return csv.read_csv_table(spark, path, RAW_DEALS)
 

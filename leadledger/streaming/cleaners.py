@@ -22,8 +22,6 @@ large state).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,10 +35,9 @@ from leadledger.operators.upsert import (
     replace_rows,
     write_batch,
 )
-from leadledger.plans.cleaning import chronology_ok, enrich_deals, type_calls, type_deals, type_spend
-from leadledger.plans.jobs import write_table
-from leadledger.plans.reports import kpi_dashboard
-from leadledger.schemas import CALL_IDS, CLEAN_DEALS, CLEAN_SPEND, DEAL_IDS, RAW_SCHEMAS
+from leadledger.plans.cleaning import chronology_ok, type_calls, type_deals, type_spend
+from leadledger.schemas import CALL_IDS, CLEAN_SPEND, DEAL_IDS, RAW_SCHEMAS
+from leadledger.streaming.dashboard import update_dashboard
 
 
 def read_export_stream(spark: SparkSession, folder: str, name: str, file_glob: str | None = None,
@@ -150,7 +147,8 @@ def kpi_dashboard_stream(spark: SparkSession, folder: str, out_dir: str, checkpo
     """Keep cleaned deals, cleaned spend and the one-row dashboard current.
 
     Both exports are read in one query (their rows tagged by kind), so each
-    micro-batch updates the two cleaned tables and then the dashboard.
+    micro-batch updates the two cleaned tables and then the dashboard. Only the buckets
+    that a batch touched are read again (see :mod:`leadledger.streaming.dashboard`).
     """
     deals = read_export_stream(spark, folder, "crm_deals", deal_glob, max_files_per_trigger)
     spend = read_export_stream(spark, folder, "ad_spend", spend_glob, max_files_per_trigger)
@@ -159,17 +157,10 @@ def kpi_dashboard_stream(spark: SparkSession, folder: str, out_dir: str, checkpo
     )
     deal_cols = RAW_SCHEMAS["crm_deals"].fieldNames()
     spend_cols = RAW_SCHEMAS["ad_spend"].fieldNames()
-    deals_path = os.path.join(out_dir, "deals")
-    spend_path = os.path.join(out_dir, "spend")
-    board_path = os.path.join(out_dir, "dashboard")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        merge_rows(session, _valid_deals(batch.where(F.col("_kind") == "deal").select(*deal_cols)),
-                   deals_path, DEAL_IDS)
-        merge_rows(session, type_spend(batch.where(F.col("_kind") == "spend").select(*spend_cols)),
-                   spend_path, order_col=None)
-        write_table(kpi_dashboard(enrich_deals(read_stored(session, deals_path, CLEAN_DEALS)),
-                                  read_stored(session, spend_path, CLEAN_SPEND)), board_path)
+        valid = _valid_deals(batch.where(F.col("_kind") == "deal").select(*deal_cols))
+        lines = type_spend(batch.where(F.col("_kind") == "spend").select(*spend_cols))
+        update_dashboard(batch.sparkSession, out_dir, valid, lines)
 
     return _start(tagged, update, checkpoint, available_now)

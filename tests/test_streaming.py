@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import os
 
 import pyarrow.compute as pc
@@ -12,7 +13,7 @@ from leadledger.plans import cleaning, reports
 from leadledger.plans.timeseries import MONTH_COUNTS, monthly_deal_counts, monthly_totals_to_calendar
 from leadledger.schemas import CLEAN_CALLS, CLEAN_DEALS, DEAL_IDS
 from leadledger.sources.tables import read_raw
-from leadledger.streaming import cleaners
+from leadledger.streaming import cleaners, dashboard
 
 from compare import assert_same_rows
 
@@ -154,3 +155,32 @@ def test_spend_and_dashboard_streams_survive_a_restart(spark, odd_tables, scratc
     deals = cleaning.enrich_deals(cleaning.clean_deals(read_raw(spark, odd_tables, "crm_deals")))
     got = spark.read.parquet(os.path.join(out, "dashboard"))
     assert_same_rows(got.collect(), reports.kpi_dashboard(deals, expected_spend).collect(), "dashboard")
+
+
+def test_dashboard_follows_every_batch_and_a_stop_at_any_step(spark, odd_tables, scratch_dir, monkeypatch):
+    deals = cleaning.type_deals(read_raw(spark, odd_tables, "crm_deals"))
+    deals = deals.where(cleaning.chronology_ok(deals["created_time"], deals["closing_date"])).persist()
+    spend = cleaning.type_spend(read_raw(spark, odd_tables, "ad_spend")).persist()
+    out, replace, stops = os.path.join(scratch_dir, "out"), dashboard.replace_rows, iter([2, 3, 1])
+
+    def stop_after(steps: int):
+        left = iter(range(steps))
+
+        def replace_or_stop(*args, **options):
+            if next(left, None) is None:
+                raise RuntimeError("stopped")
+            replace(*args, **options)
+
+        return replace_or_stop
+
+    # Later rows come first, so that survivors and their ids change.
+    for low, high in ((3000, 10**9), (2990, 3000), (0, 2990)):
+        batch = deals.where(deals.row_seq.between(low, high - 1)), spend.where(spend.impressions % 3 == low % 3)
+        monkeypatch.setattr(dashboard, "replace_rows", stop_after(next(stops)))
+        with contextlib.suppress(RuntimeError):
+            dashboard.update_dashboard(spark, out, *batch)
+        monkeypatch.setattr(dashboard, "replace_rows", replace)
+        dashboard.update_dashboard(spark, out, *batch)
+        stored = [read_stored(spark, os.path.join(out, name)) for name in ("deals", "spend")]
+        expected = reports.kpi_dashboard(cleaning.enrich_deals(stored[0]), stored[1])
+        assert_same_rows(read_stored(spark, os.path.join(out, "dashboard")).collect(), expected.collect(), str(low))

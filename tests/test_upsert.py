@@ -1,4 +1,4 @@
-"""Merges that stop between removing old files and placing new ones lose no row."""
+"""Merges lose no row: after a stop, with changed columns, and while the table grows."""
 
 from __future__ import annotations
 
@@ -14,23 +14,52 @@ def _rows(spark, numbers):
     return spark.createDataFrame([(n, f"id{n}", n % 40) for n in numbers], "row_seq long, id string, value int")
 
 
-def _stored(spark, path):
-    return sorted(tuple(r) for r in upsert.read_stored(spark, path).select("row_seq", "id", "value").collect())
+def _stored(spark, path, *columns):
+    return sorted(tuple(r) for r in upsert.read_stored(spark, path).select("row_seq", "id", "value", *columns).collect())
 
 
 def test_rerun_completes_a_stopped_merge(spark, scratch_dir, monkeypatch):
     path = f"{scratch_dir}/table"
-    upsert.merge_rows(spark, _rows(spark, range(30)), path, ["id"], buckets=4)
+    upsert.merge_rows(spark, _rows(spark, range(30)), path, ["id"])
     put = upsert._put
 
-    def stop_half_way(session, pending, table):
+    def stop_half_way(session, pending, table, size):
         # The state after the overwrite has removed an old bucket.
-        shutil.rmtree(next(Path(table).glob("_bucket=*")))
+        shutil.rmtree(next(Path(table).glob("_buckets=*/_bucket=*")))
         raise RuntimeError("stopped")
 
     monkeypatch.setattr(upsert, "_put", stop_half_way)
     with pytest.raises(RuntimeError):
-        upsert.merge_rows(spark, _rows(spark, range(20, 60)), path, ["id"], buckets=4)
+        upsert.merge_rows(spark, _rows(spark, range(20, 60)), path, ["id"])
     monkeypatch.setattr(upsert, "_put", put)
-    upsert.merge_rows(spark, _rows(spark, range(20, 60)), path, ["id"], buckets=4)
+    upsert.merge_rows(spark, _rows(spark, range(20, 60)), path, ["id"])
     assert _stored(spark, path) == [(n, f"id{n}", n) for n in range(40)]
+
+
+def test_new_and_missing_columns_keep_every_row(spark, scratch_dir):
+    path = f"{scratch_dir}/table"
+    old = spark.range(200).selectExpr("id as row_seq", "concat('id', id) as id", "cast(id as int) as value")
+    upsert.merge_rows(spark, old, path, ["id"])
+    upsert.merge_rows(spark, spark.createDataFrame([(500, "new", 7, "x")], "row_seq long, id string, value int, note string"),
+                      path, ["id"])
+    # Equal to a stored row but for the new column, which is null in both.
+    upsert.merge_rows(spark, spark.createDataFrame([(900, 3, "late")], "row_seq long, value int, id string"), path, ["id"])
+    expected = [(n, f"id{n}", n, None) for n in range(200)] + [(500, "new", 7, "x")]
+    assert _stored(spark, path, "note") == expected
+    with pytest.raises(ValueError, match="value"):
+        upsert.merge_rows(spark, spark.createDataFrame([(1, "a", "7")], "row_seq long, id string, value string"), path, ["id"])
+    assert _stored(spark, path, "note") == expected
+
+
+def test_buckets_grow_and_small_merges_stay_small(spark, scratch_dir):
+    path = f"{scratch_dir}/table"
+    part = lambda low, high: spark.range(low, high).selectExpr("id as row_seq", "'x' as id", "cast(id as int) as value")
+    merge = lambda rows: upsert.merge_rows(spark, rows, path, ["id"], bucket_bytes=4000)
+    assert merge(part(0, 100)) is None and upsert.stored_buckets(spark, path) == 8
+    merge(part(100, 20_000))
+    assert merge(part(20_000, 20_001)) is None  # the table had outgrown its buckets
+    buckets = upsert.stored_buckets(spark, path)
+    assert buckets >= 32 and len(merge(part(20_001, 20_003))) <= 2
+    assert upsert.stored_buckets(spark, path) == buckets
+    assert _stored(spark, path) == [(n, "x", n) for n in range(20_003)]
+    assert merge(part(0, 0)) == []
