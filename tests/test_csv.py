@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import types as T
 
+from leadledger import runs
 from leadledger.sources.csv import read_csv_table, read_csv_text, write_csv_folder
 
 
@@ -49,3 +50,10 @@ def test_text_reading_applies_exact_null_markers(spark, scratch_dir):
     write_csv_folder(df, path)
     got = sorted((r.v for r in read_csv_text(spark, path, ["v"]).collect()), key=lambda v: (v is None, v or ""))
     assert got == [" None", "-", "Null", None, None, None, None, None]
+
+
+def test_exports_of_two_inputs_can_be_read_side_by_side(spark, small_tables, odd_tables):
+    for query in (runs.csv_export_round_trip, runs.csv_null_token_reload):
+        first, second = query(spark, small_tables), query(spark, odd_tables)
+        rows = first.count()
+        assert rows != second.count() and first.distinct().count() <= rows

@@ -23,6 +23,7 @@ from leadledger.functions import (
     strip_text,
     whole_number_or_zero,
 )
+from leadledger.plans.response_time import response_bucket
 
 
 def _one(spark, values, fn, ddl="s string"):
@@ -121,3 +122,9 @@ def test_value_rules_at_their_edges(spark):
     assert [r[1] for r in rows] == [45, -7, 1000]
     share = spark.range(1).select(round_half_even(pct(F.lit(23), F.lit(160)), 2)).first()[0]
     assert share == 14.38
+
+
+def test_text_that_ends_in_a_line_break_is_no_number_or_time(spark):
+    assert _one(spark, ["12", "12\n", "+7", "7\r\n"], integer_text) == [12, None, 7, None]
+    assert _one(spark, ["1", "1\n", "False"], normalize_flag) == [1, None, 0]
+    assert _one(spark, ["00:10:00", "00:10:00\n"], response_bucket) == ["within_60", "unknown"]
