@@ -85,10 +85,17 @@ def near_duplicate_groups(docs: DataFrame, size: int = 3, id_col: str = "doc_id"
 
 def drop_near_duplicates(docs: DataFrame, size: int = 3, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the smallest id.
+    """``docs`` with one row of each near-duplicate group: the one with the smallest id, null ids last.
 
-    All columns stay as they are. Of rows that repeat that id, all stay.
+    Rows are told apart by a key of their own, so repeated and null ids lose no text and keep no copy.
+    All columns stay as they are; an empty table gives an empty one.
     """
-    groups = near_duplicate_groups(docs, size, id_col, text_col)
-    dropped = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return docs.join(dropped, id_col, "left_anti").select(*[docs[f"`{c}`"] for c in docs.columns])
+    rows = settle(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("doc"),
+                              simhash(F.col(text_col), size).alias("fingerprint")))
+    id_of = F.col(f"doc.`{id_col}`")
+    distinct = settle(rows.groupBy("fingerprint").agg(F.min(F.struct(
+        id_of.isNull().alias("unnamed"), id_of.alias("id"), F.col("key"))).alias("first")))
+    components = connected_components(near_fingerprints(distinct.select(F.col("fingerprint").alias("id"), "fingerprint")))
+    kept = (distinct.join(components, F.col("fingerprint") == F.col("node"), "left")
+            .groupBy(F.coalesce("component", "fingerprint")).agg(F.min("first").alias("first")).select("first.key"))
+    return rows.join(kept, "key", "left_semi").select("doc.*")

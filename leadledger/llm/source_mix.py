@@ -1,11 +1,13 @@
 """Mixing sources to target weights with a low-discrepancy schedule.
 
-The mix is a sequence of slots of equal length. Slot k falls on the point frac(k x golden
-ratio), which lies in the interval of one source on a line cut by the targets, so every
-stretch of the mix has nearly the wanted shares. Each source's documents, in shuffled
-order, form one line of words that is cut into equal blocks; a source's r-th slot takes its
-r-th block and starts again after the last. Slots are too coarse for sources that are small or have
-a small target: these give exactly their target, from the start of their line on.
+The mix is a sequence of slots of about equal length. Slot k falls on the point frac(k x golden
+ratio) of a line cut by the targets of the sources, and belongs to the source whose part it hits. So
+every stretch of the mix has nearly the wanted shares.
+
+A source gives exactly its target: its documents in shuffled order, whole copies first and then the start
+of that order once more. These words are cut into as many equal blocks as the source has slots; its
+r-th slot takes its r-th block, and a document stands where its first word does. Sources too small
+for slots of their own share those of a pool.
 """
 
 from __future__ import annotations
@@ -21,10 +23,11 @@ from leadledger.operators.ordering import number_rows
 GOLDEN = 0.6180339887498949
 #: Most copies of a document in the mix.
 MAX_REPEATS = 3
-_LEAST_BLOCKS = 64  # with fewer blocks in a source or its target, slots miss the target by some per cent
+_POOL = -1
+_LEAST_SLOTS = 4  # expected slots of a source outside the pool; two always bring at least one
 _STRETCH = 1 << 16  # slots that are ranked together
-_LANES = 256  # parts of a source's shuffled line that are summed apart
-_BINS = 4096  # cuts of the line of targets, for finding a point's source by an equality join
+_LANE_ROWS = 1 << 16  # rows that are summed in one piece, about
+_LANE_BITS = 40
 
 
 def word_count(text: Column) -> Column:
@@ -33,16 +36,16 @@ def word_count(text: Column) -> Column:
 
 
 def mix_targets(sources: DataFrame, weights: Sequence[float]) -> DataFrame:
-    """``source``, ``source_size`` and ``target`` in words.
+    """``source``, its ``number``, ``source_size`` and ``target`` in words.
 
     Sources in code point order, null last, take ``weights`` in turn. Targets share the whole
     size by weight but stop at three times their source's size; the excess is shared again by
     weight until none is above.
     """
-    ranked = number_rows(sources, [F.col("source").asc_nulls_last()], "place", "bigint")
+    ranked = number_rows(sources, [F.col("source").asc_nulls_last()], "number", "bigint")
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]),
-                          ((F.col("place") - 1) % len(weights) + 1).cast("int"))
-    weighed = settle(ranked.select("source", "source_size", weight.alias("weight")))
+                          ((F.col("number") - 1) % len(weights) + 1).cast("int"))
+    weighed = settle(ranked.select("source", "number", "source_size", weight.alias("weight")))
     most = MAX_REPEATS * F.col("source_size")
     level = 0.0  # words for each unit of weight
     while True:
@@ -54,118 +57,131 @@ def mix_targets(sources: DataFrame, weights: Sequence[float]) -> DataFrame:
         if reached <= level:
             break
         level = reached
-    return weighed.select("source", "source_size",
+    return weighed.select("source", "number", "source_size",
                           F.least(F.col("weight") * level, most.cast("double")).alias("target"))
 
 
-def _slots(targets: DataFrame, block: int) -> DataFrame:
-    """The schedule: ``source`` and ``place`` of every slot among its source's slots, from 0."""
-    spark = targets.sparkSession
-    in_order = number_rows(targets, [F.col("source").asc_nulls_last()], "place", "bigint")
-    # Running totals over sources; there are far fewer of them than documents.
-    upto = in_order.select("source", "target", F.sum("target").over(
-        Window.orderBy("place").rowsBetween(Window.unboundedPreceding, 0)).alias("upto"))
-    total = targets.agg(F.sum("target")).first()[0] or 0.0
-    if not total:
-        return targets.select("source", F.lit(0).cast("bigint").alias("place")).limit(0)
-    spans = upto.select("source", ((F.col("upto") - F.col("target")) / total).alias("low"),
-                        (F.col("upto") / total).alias("high"))
-    spans = spans.select("*", F.explode(F.sequence(
-        F.floor(F.col("low") * _BINS), F.least(F.floor(F.col("high") * _BINS), F.lit(_BINS - 1))))
-        .alias("bin"))
-    slots = spark.range(max(1, round(total / block))).select(
-        "id", F.expr(f"(id + 0.5D) * {GOLDEN}D % 1.0D").alias("point"))
-    slots = slots.withColumn("bin", F.floor(F.col("point") * _BINS))
-    owned = slots.join(spans, "bin").where("low <= point and point < high").select(
-        "source", "id", F.floor(F.col("id") / _STRETCH).alias("stretch"))
-    counts = owned.groupBy("source", "stretch").agg(F.count(F.lit(1)).alias("slots"))
-    before = counts.select(F.col("source").alias("of"), F.col("stretch").alias("at"), F.coalesce(
-        F.sum("slots").over(Window.partitionBy("source").orderBy("stretch")
-                            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
-    placed = owned.withColumn("_row", F.row_number().over(
-        Window.partitionBy("source", "stretch").orderBy("id")))
-    return placed.join(before, F.col("source").eqNullSafe(F.col("of")) & (F.col("stretch") == F.col("at"))
-                       ).select("source", (F.col("before") + F.col("_row") - 1).alias("place"))
-
-
-def _shuffled_line(sizes: DataFrame, seed: int) -> DataFrame:
-    """``sizes`` with ``start``: the words of the source before the document, in shuffled order."""
-    draw = F.xxhash64("id", F.lit(seed))
-    drawn = sizes.withColumn("draw", draw).withColumn("lane", F.pmod("draw", F.lit(_LANES)))
-    lanes = drawn.groupBy("source", "lane").agg(F.sum("size").alias("words"))
-    before = lanes.select(F.col("source").alias("of"), F.col("lane").alias("at"), F.coalesce(
-        F.sum("words").over(Window.partitionBy("source").orderBy("lane")
-                            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
-    inside = F.sum("size").over(Window.partitionBy("source", "lane").orderBy("draw", "id", "size")
-                                .rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    return (drawn.withColumn("inside", inside)
-            .join(before, F.col("source").eqNullSafe(F.col("of")) & (F.col("lane") == F.col("at")))
-            .select("id", "source", "size", (F.col("before") + F.col("inside")).alias("start")))
-
-
-def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), block: int = 128, seed: int = 7,
-                id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
-    """How many words of each document the mix takes.
+def _with_start(rows: DataFrame, group: str, order: str, size: str, count: int, ties: Sequence[str] = ()) -> DataFrame:
+    """``rows`` with ``start``: the sum of ``size`` over the group's rows before, by ``order`` and ``ties``.
 
-    Returns ``id_col``, ``size`` (words), ``source_size``, ``target`` (of the source) and ``taken``
-    (words, repeats counted, at most three times the size). ``block`` is the length of a slot
-    in words. Null is a source of its own. Documents without words take none; an empty table
-    gives an empty one; rows that repeat an id are documents of their own; other columns are
-    not read. Reruns agree: the order comes from a hash of the id and ``seed``.
+    ``order`` holds hashes from 0 on. They cut each group into lanes that are summed apart, more of them
+    the more rows (``count``) there are, so a large group needs no large task.
+    """
+    bits = min(_LANE_BITS, max(0, (count // _LANE_ROWS).bit_length()))
+    laned = rows.withColumn("lane", F.shiftright(order, 63 - bits))
+    lanes = laned.groupBy(group, "lane").agg(F.sum(size).alias("words"))
+    upto = Window.partitionBy(group).orderBy("lane").rowsBetween(Window.unboundedPreceding, 0)
+    before = lanes.select(group, "lane", (F.sum("words").over(upto) - F.col("words")).alias("before"))
+    inside = Window.partitionBy(group, "lane").orderBy(order, *ties).rowsBetween(Window.unboundedPreceding, 0)
+    return (laned.withColumn("inside", F.sum(size).over(inside) - F.col(size)).join(before, [group, "lane"])
+            .withColumn("start", F.col("before") + F.col("inside")).drop("lane", "before", "inside"))
+
+
+def _draw(*columns: str | Column) -> Column:
+    """A hash of 61 bits."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 3)
+
+
+def schedule_slots(streams: DataFrame, slots: int) -> DataFrame:
+    """``stream``, ``rank`` (from 0) and ``slot`` of all slots; ``streams`` has ``stream`` and ``words``."""
+    count, total = streams.agg(F.count(F.lit(1)), F.sum("words")).first()
+    bins = max(1, 4 * count)
+    lined = _with_start(streams.select("stream", "words", F.lit(0).alias("all"), _draw("stream").alias("order")),
+                        "all", "order", "words", count)
+    edge = lambda at: at * bins / F.lit(float(total or 1))  # where a word count lies on the line, in bins
+    spans = lined.select("stream", edge(F.col("start")).alias("low"),
+                         edge(F.col("start") + F.col("words")).alias("high"))
+    spans = spans.select("*", F.explode(F.sequence(F.floor("low"), F.least(F.floor("high"), F.lit(bins - 1)))).alias("bin"))
+    points = streams.sparkSession.range(slots).select(
+        F.col("id").alias("slot"), F.expr(f"((id + 0.5D) * {GOLDEN}D % 1.0D) * {bins}").alias("point"))
+    owned = points.withColumn("bin", F.floor("point")).join(spans, "bin").where("low <= point and point < high").select(
+        "stream", "slot", F.floor(F.col("slot") / _STRETCH).alias("stretch"))
+    counts = owned.groupBy("stream", "stretch").agg(F.count(F.lit(1)).alias("slots"))
+    upto = Window.partitionBy("stream").orderBy("stretch").rowsBetween(Window.unboundedPreceding, 0)
+    before = counts.select("stream", "stretch", (F.sum("slots").over(upto) - F.col("slots")).alias("before"))
+    place = F.row_number().over(Window.partitionBy("stream", "stretch").orderBy("slot"))
+    return owned.withColumn("place", place).join(before, ["stream", "stretch"]).select(
+        "stream", (F.col("before") + F.col("place") - 1).alias("rank"), "slot")
+
+
+def _row_key(id_col: str, text_col: str) -> Column:
+    """What tells rows apart: a hash that decides on the order, and the place of the row."""
+    return F.struct(F.xxhash64(id_col, text_col).alias("content"), F.monotonically_increasing_id().alias("row"))
+
+
+def _plan_mix(sizes: DataFrame, weights: Sequence[float], block: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Documents with their source's figures, and what the mix takes of them.
+
+    ``sizes`` has a unique ``key`` (see :func:`_row_key`), ``source`` and ``size``. The second table has a row for each copy that the
+    mix takes: ``key``, ``copy``, its first ``words``, and where it stands: ``slot`` and ``start``.
     """
-    sizes = settle(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                               word_count(F.col(text_col)).alias("size")))
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = settle(mix_targets(totals, weights).withColumn(
-        "blocks", F.greatest(F.lit(1), F.round(F.col("source_size") / block)).cast("bigint")))
-    slots = _slots(targets, block)
-    of_source = targets.select(F.col("source").alias("of"), "source_size", "target", "blocks")
-    same_source = F.col("source").eqNullSafe(F.col("of"))
-    uses = (slots.join(of_source, same_source).where(F.col("place") < MAX_REPEATS * F.col("blocks"))
-            .groupBy("source", (F.col("place") % F.col("blocks")).alias("block"))
-            .agg(F.count(F.lit(1)).alias("uses"))
-            .select(F.col("source").alias("use_source"), F.col("block").alias("use_block"), "uses"))
-    # Block b of a source covers its words from floor(b x size / blocks) on.
-    lined = _shuffled_line(sizes, seed).join(of_source, same_source)
-    edge = lambda b: F.floor(b * F.col("source_size") / F.col("blocks"))
-    first = F.floor(F.col("start") * F.col("blocks") / F.col("source_size"))
-    last = F.floor((F.col("start") + F.col("size")) * F.col("blocks") / F.col("source_size"))
-    pieces = lined.where("size > 0").select(
-        "id", "source", "size", "source_size", "target", "blocks", "start",
-        F.explode(F.sequence(first, F.least(last, F.col("blocks") - 1))).alias("block"))
-    overlap = (F.least(F.col("start") + F.col("size"), edge(F.col("block") + 1))
-               - F.greatest("start", edge(F.col("block"))))
-    taken = (pieces.withColumn("words", F.greatest(overlap, F.lit(0)))
-             .join(uses, F.col("source").eqNullSafe(F.col("use_source")) & (F.col("block") == F.col("use_block")),
-                   "left")
-             .groupBy("id", "source", "start", "size", "source_size", "target")
-             .agg(F.sum(F.col("words") * F.coalesce("uses", F.lit(0))).alias("taken")))
-    wanted = F.round("target").cast("bigint")
-    rest = wanted % F.col("source_size")
-    exact = (F.floor(wanted / F.col("source_size")) * F.col("size")
-             + F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("start"))))
-    small = F.least("source_size", "target") < _LEAST_BLOCKS * block
-    taken = taken.withColumn("taken", F.when(small, exact).otherwise(F.col("taken")))
-    empty = lined.where("size = 0").select("id", "size", "source_size", "target",
-                                           F.lit(0).cast("bigint").alias("taken"))
-    return (taken.select("id", "size", "source_size", "target", "taken").union(empty)
-            .withColumnRenamed("id", id_col))
-
-
-def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), id_col: str = "doc_id",
-                    source_col: str = "source", text_col: str = "text") -> DataFrame:
-    """The documents of the mix: each row of ``docs`` as often as :func:`mix_sources` takes it.
-
-    Where the mix takes a part of a text, the row holds its first words. All columns stay. Rows
-    that repeat an id are taken alike.
+    targets = settle(mix_targets(totals, weights).withColumn("wanted", F.round("target").cast("bigint")))
+    total = targets.agg(F.sum("wanted")).first()[0] or 0
+    block = max(1, min(block, total // 1024))
+    large = F.col("wanted") >= _LEAST_SLOTS * block
+    pool, smallest = targets.agg(F.sum(F.when(~large, F.col("wanted"))), F.min_by(
+        F.when(large, F.col("number")), F.when(large, F.col("wanted")))).first()
+    # A pool that is too small itself joins the smallest source that is not.
+    pooled = _POOL if smallest is None or (pool or 0) >= _LEAST_SLOTS * block else smallest
+    of_source = targets.select(F.col("source").alias("of"), "number", "source_size", "target", "wanted",
+                               F.when(large, F.col("number")).otherwise(pooled).alias("stream"))
+    count = sizes.count()
+    placed = sizes.join(of_source, F.col("source").eqNullSafe(F.col("of"))).drop("of").withColumn(
+        "order", _draw("key.content", F.lit(seed)))
+    lined = settle(_with_start(placed, "number", "order", "size", count, ["key"]))
+    whole = F.floor(F.col("wanted") / F.col("source_size"))
+    rest = F.col("wanted") % F.col("source_size") - F.col("start")
+    copies = lined.where("source_size > 0").select(
+        "key", "stream", "order", "size", rest.alias("rest"), whole.alias("whole"),
+        F.explode(F.sequence(F.lit(0), whole)).alias("copy"))
+    words = F.when(F.col("copy") < F.col("whole"), F.col("size")).otherwise(F.least("size", "rest"))
+    taken = copies.select("key", "stream", "copy", words.alias("words"),
+                          (F.shiftleft("copy", 61) + F.col("order")).alias("order")).where("words > 0")
+    taken = _with_start(taken, "stream", "order", "words", MAX_REPEATS * count, ["key"])
+    streams = settle(of_source.groupBy("stream").agg(F.sum("wanted").alias("words")).where("words > 0"))
+    slots = settle(schedule_slots(streams, -(-total // block)))
+    blocks = streams.join(slots.groupBy("stream").agg(F.count(F.lit(1)).alias("slots")), "stream").select(
+        "stream", (F.col("slots") / F.col("words")).alias("per_word"), "slots")
+    rank = F.least(F.floor(F.col("start") * F.col("per_word")), F.col("slots") - 1)
+    taken = taken.join(blocks, "stream").withColumn("rank", rank).join(slots, ["stream", "rank"])
+    return lined, taken.select("key", "copy", "words", "slot", "start")
+
+
+def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), block: int = 1024, seed: int = 7,
+                id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
+    """How many words of each document the mix takes, and where.
+
+    Returns ``id_col``, ``size`` (words), ``source_size``, ``target`` (of the source), ``taken``
+    (words, repeats counted, at most three times the size) and ``slots``, where its copies stand in the
+    mix. ``block`` is the length of a slot in words; small corpora have shorter ones. Null is a source of
+    its own. Documents without words take none; an empty table gives an empty one; rows that repeat an id
+    or have none are documents of their own; other columns are not read. Reruns agree: the order
+    comes from a hash of the id, the text and ``seed``.
+    """
+    sizes = settle(docs.select(_row_key(id_col, text_col).alias("key"), F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+                               word_count(F.col(text_col)).alias("size")))
+    lined, taken = _plan_mix(sizes, weights, block, seed)
+    # At most four copies of a document: three whole ones, or two and a part.
+    per_doc = taken.groupBy("key").agg(F.sum("words").alias("taken"), F.sort_array(F.collect_list("slot")).alias("slots"))
+    return lined.join(per_doc, "key", "left").select(
+        F.col("id").alias(id_col), "size", "source_size", "target",
+        F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"),
+        F.coalesce("slots", F.array().cast("array<bigint>")).alias("slots"))
+
+
+def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), block: int = 1024, seed: int = 7,
+                    id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
+    """The documents of the mix in the order of its slots, as often as :func:`mix_sources` takes them.
+
+    Where the mix ends within a document, the row holds the words up to there. All columns stay.
     """
-    mix = (mix_sources(docs, weights, id_col=id_col, source_col=source_col, text_col=text_col)
-           .groupBy(F.col(id_col).alias("_id"))
-           .agg(F.min("size").alias("_size"), F.min("taken").alias("_taken")).where("_taken > 0"))
-    copies = docs.join(mix, F.col(id_col) == F.col("_id")).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_taken") - 1) / F.col("_size")))))
-    words = (F.col("_taken") - F.col("_copy") * F.col("_size")).cast("int")
-    start = F.array_join(F.slice(F.regexp_extract_all(
-        text_col, F.lit(r"(?s)[\x20\x09-\x0D]*" + WORD), 0), F.lit(1), F.greatest(words, F.lit(1))), "")
-    text = F.when(words >= F.col("_size"), F.col(text_col)).otherwise(start)
-    return copies.select(*[text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns])
+    rows = settle(docs.select(_row_key(id_col, text_col).alias("key"), word_count(F.col(text_col)).alias("size"),
+                              F.struct("*").alias("doc")))
+    _, taken = _plan_mix(rows.select("key", F.col(f"doc.`{source_col}`").alias("source"), "size"), weights, block, seed)
+    mixed = rows.join(taken, "key").orderBy("slot", "start", "copy")
+    text = F.col(f"doc.`{text_col}`")
+    start = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(r"(?s)[\x20\x09-\x0D]*" + WORD), 0),
+                                 F.lit(1), F.greatest(F.col("words"), F.lit(1)).cast("int")), "")
+    cut = F.when(F.col("words") >= F.col("size"), text).otherwise(start)
+    return mixed.select(*[(cut if c == text_col else F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
