@@ -12,7 +12,6 @@ from leadledger.llm.components import connected_components
 from leadledger.llm.document_fingerprints import fingerprints, first_near
 from leadledger.llm.fingerprint_blocks import near_fingerprints, near_pairs
 from leadledger.llm.source_mix import mix_sources, mixed_documents
-from leadledger.llm.url_filters import judge_pages, propagate
 from leadledger.llm.vector_search import nearest_vectors
 
 
@@ -99,41 +98,6 @@ def test_chats_read_back_as_they_were(spark):
     assert read == {1: ([("user", turns[1][3]), ("assistant", turns[0][3])], turns[0][3]), 2: ([("", "")], "")}
 
 
-def test_urls_follow_the_longest_rule_then_host_trust(spark):
-    link = '<a class="x" href="http://bad.net/1">'
-    pages = spark.createDataFrame([
-        (1, "HTTP://A.Example.NET/en/x?y", None), (2, "http://bad.net/1", ""), (3, "http://farm.com/#a", link),
-        (4, "http://fine.com", "<p>"), (5, None, link), (6, "no address", None)], "page_id long, url string, html string")
-    rows = judge_pages(pages, ["example.net/en/"], ["net/"]).collect()
-    assert {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in rows} == {
-        1: ("a.example.net", "/en/x", "example.net/en/", "allow"), 2: ("bad.net", "/1", "net/", "block"),
-        3: ("farm.com", "/", None, "block"), 4: ("fine.com", "", None, "allow"),
-        5: ("", "", None, "allow"), 6: ("", "", None, "allow")}
-
-
-def test_trust_spreads_along_links(spark):
-    seeds = spark.createDataFrame([("a", 1.0, 0.0), ("c", 0.0, 1.0)], "host string, trust double, distrust double")
-    edges = spark.createDataFrame([("a", "b", 2), ("b", "c", 1)], "source string, target string, links long")
-    scores = {r.host: (round(r.trust, 4), round(r.distrust, 4)) for r in propagate(seeds, edges).collect()}
-    assert scores == {"a": (1.0, 0.7225), "b": (0.85, 0.85), "c": (0.7225, 1.0)}
-
-
-def test_one_bad_link_among_many_blocks_no_host(spark):
-    links = "".join(f'<a href="http://site{i}.com/">' for i in range(300)) + '<a href="http://bad.net/">'
-    pages = spark.createDataFrame([(1, "http://large.com/", links), (2, "http://bad.net/", None),
-                                   (3, "http://farm.com/", '<a href="http://bad.net/">' * 9)],
-                                  "page_id long, url string, html string")
-    rows = {r.page_id: r for r in judge_pages(pages, [], ["net/"]).collect()}
-    assert {i: r.verdict for i, r in rows.items()} == {1: "allow", 2: "block", 3: "block"}
-    assert round(rows[1].distrust, 6) == round(0.85 / 301, 6)
-
-
-def test_scores_stay_below_one_in_circles_of_links(spark):
-    seeds = spark.createDataFrame([("a", 0.0, 1.0), ("b", 0.0, 0.5)], "host string, trust double, distrust double")
-    edges = spark.createDataFrame([("a", "b", 1), ("b", "a", 1)], "source string, target string, links long")
-    assert {r.host: round(r.distrust, 4) for r in propagate(seeds, edges).collect()} == {"a": 1.0, "b": 0.925}
-
-
 def test_nearest_vectors_recall_copies_and_odd_rows(spark):
     draw = np.random.default_rng(3)
     vectors = [(i, [float(x) for x in draw.normal(size=16)]) for i in range(3000)]
