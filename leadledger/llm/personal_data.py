@@ -163,7 +163,7 @@ def _loose_spans(text: str, strict: list[tuple[int, int, int]]) -> Iterator[Span
 def _votes(text: str, kind: int, start: int, end: int) -> str:
     """The labelers' votes on a span (1 personal, 0 not, - no opinion) and its length class."""
     before, after = text[max(0, start - _REACH):start], text[end:end + 1]
-    body = text[start:min(end, start + 64)]
+    body = text[start:end]
     if kind < STRICT:
         form = "1"
     elif kind == SECRET:

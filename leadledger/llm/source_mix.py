@@ -26,8 +26,6 @@ MAX_REPEATS = 3
 _POOL = -1
 _LEAST_SLOTS = 4  # expected slots of a source outside the pool; two always bring at least one
 _STRETCH = 1 << 16  # slots that are ranked together
-_LANE_ROWS = 1 << 16  # rows that are summed in one piece, about
-_LANE_BITS = 40
 
 
 def word_count(text: Column) -> Column:
@@ -64,10 +62,10 @@ def mix_targets(sources: DataFrame, weights: Sequence[float]) -> DataFrame:
 def _with_start(rows: DataFrame, group: str, order: str, size: str, count: int, ties: Sequence[str] = ()) -> DataFrame:
     """``rows`` with ``start``: the sum of ``size`` over the group's rows before, by ``order`` and ``ties``.
 
-    ``order`` holds hashes from 0 on. They cut each group into lanes that are summed apart, more of them
-    the more rows (``count``) there are, so a large group needs no large task.
+    ``order`` holds hashes from 0 on. They cut each group into lanes that are summed apart. There are about as
+    many lanes as rows in a lane, for ``count`` rows, so a large group needs no large task.
     """
-    bits = min(_LANE_BITS, max(0, (count // _LANE_ROWS).bit_length()))
+    bits = count.bit_length() // 2
     laned = rows.withColumn("lane", F.shiftright(order, 63 - bits))
     lanes = laned.groupBy(group, "lane").agg(F.sum(size).alias("words"))
     upto = Window.partitionBy(group).orderBy("lane").rowsBetween(Window.unboundedPreceding, 0)
