@@ -47,7 +47,7 @@ class Encoded(NamedTuple):
 class PieceCodec:
     """Encodes and decodes with the vocabulary of a serialized SentencePiece model."""
 
-    def __init__(self, model: bytes, cache_size: int = 80_000):
+    def __init__(self, model: bytes, cache_size: int = 40_000):
         spec = model_format.ModelProto.FromString(model)
         trainer, rules = spec.trainer_spec, spec.normalizer_spec
         if (trainer.model_type != trainer.BPE or not trainer.byte_fallback

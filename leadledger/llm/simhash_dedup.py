@@ -98,4 +98,5 @@ def drop_near_duplicates(docs: DataFrame, size: int = 3, id_col: str = "doc_id",
     components = connected_components(near_fingerprints(distinct.select(F.col("fingerprint").alias("id"), "fingerprint")))
     kept = (distinct.join(components, F.col("fingerprint") == F.col("node"), "left")
             .groupBy(F.coalesce("component", "fingerprint")).agg(F.min("first").alias("first")).select("first.key"))
-    return rows.join(kept, "key", "left_semi").select("doc.*")
+    # Hashing the small side spares a sort of whole texts.
+    return rows.join(kept.hint("shuffle_hash"), "key", "left_semi").select("doc.*")

@@ -177,7 +177,8 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), block
     rows = settle(docs.select(_row_key(id_col, text_col).alias("key"), word_count(F.col(text_col)).alias("size"),
                               F.struct("*").alias("doc")))
     _, taken = _plan_mix(rows.select("key", F.col(f"doc.`{source_col}`").alias("source"), "size"), weights, block, seed)
-    mixed = rows.join(taken, "key").orderBy("slot", "start", "copy")
+    # Hashing the small side spares a sort of whole texts.
+    mixed = rows.join(taken.hint("shuffle_hash"), "key").orderBy("slot", "start", "copy")
     text = F.col(f"doc.`{text_col}`")
     start = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(r"(?s)[\x20\x09-\x0D]*" + WORD), 0),
                                  F.lit(1), F.greatest(F.col("words"), F.lit(1)).cast("int")), "")

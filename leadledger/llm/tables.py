@@ -32,7 +32,7 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bound_batches(spark: SparkSession, size: str = "4m") -> None:
+def bound_batches(spark: SparkSession, size: str = "2m") -> None:
     """Hand texts to Python workers in batches of about ``size`` bytes, for the rest of the session.
 
     Batches are counted in rows otherwise, and long texts make some of them very large.
