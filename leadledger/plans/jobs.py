@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadledger.operators import upsert
-from leadledger.plans import audits, charts, cleaning, lead_links, reports, timeseries
+from leadledger.plans import audits, charts, cleaning, customers, deal_scores, lead_links, reports, timeseries
 from leadledger.schemas import CLEAN_DEALS, DEAL_IDS, NULL_TOKENS, RAW_SCHEMAS, RAW_TABLES, TABLE_LABELS
 from leadledger.sources.tables import read_raw
 from leadledger.sources.workbooks import read_workbook_table
@@ -114,6 +114,22 @@ def contact_history_job(spark: SparkSession, tables_dir: str, out_dir: str) -> D
     return write_table(history, os.path.join(out_dir, "contact_history"))
 
 
+def allocate_spend_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Write each deal's acquisition cost and margin, and the spend that no deal shares."""
+    deals = cleaning.enrich_deals(cleaning.clean_deals(read_raw(spark, tables_dir, "crm_deals")))
+    with_cost, unshared = customers.allocate_spend(deals, cleaning.clean_spend(read_raw(spark, tables_dir, "ad_spend")))
+    write_table(unshared, os.path.join(out_dir, "unshared_spend"))
+    return write_table(with_cost, os.path.join(out_dir, "deal_costs"))
+
+
+def score_open_deals_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Write the scores of open and held-out deals, and how good the forecast was on the latter."""
+    deals = cleaning.enrich_deals(cleaning.clean_deals(read_raw(spark, tables_dir, "crm_deals")))
+    scored, quality = deal_scores.score_deals(deals)
+    write_table(quality, os.path.join(out_dir, "forecast_quality"))
+    return write_table(scored, os.path.join(out_dir, "deal_scores"))
+
+
 def enrich_deals_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Write the enriched deal labels (paid flag, level, city, product)."""
     deals = cleaning.clean_deals(read_raw(spark, tables_dir, "crm_deals"))

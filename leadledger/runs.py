@@ -18,6 +18,7 @@ from leadledger.plans import (
     audits,
     charts,
     cleaning,
+    customers,
     growth,
     jobs,
     lead_links,
@@ -391,6 +392,29 @@ def csv_null_token_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv.read_csv_table(spark, path, RAW_DEALS)
 
 
+# Customers, callers and managers over time
+
+
+def customer_revenue_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_revenue_cohorts(_enriched(spark, tables_dir))
+
+
+def call_attempts_until_reached(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.call_attempts_until_reached(_calls(spark, tables_dir))
+
+
+def deal_owner_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.deal_owner_workload(_enriched(spark, tables_dir))
+
+
+def allocate_spend_to_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.allocate_spend_job(spark, tables_dir, _output(spark, "allocate_spend_to_deals", tables_dir))
+
+
+def score_open_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.score_open_deals_job(spark, tables_dir, _output(spark, "score_open_deals", tables_dir))
+
+
 # Unit economics and growth levers
 
 

@@ -50,7 +50,8 @@ ODD = [
     "call_duration_segments", "raw_null_token_audit", "money_text_audit", "deal_hidden_duplicates",
     "call_hidden_duplicates", "lost_reasons", "monthly_romi", "product_unit_economics",
     "deal_stage_durations", "contact_response_sla", "contact_history", "deal_call_effort",
-    "lead_handover_matrix",
+    "lead_handover_matrix", "customer_revenue_cohorts", "call_attempts_until_reached", "deal_owner_workload",
+    "allocate_spend_to_deals",
 ]
 
 
