@@ -31,12 +31,13 @@ class SmallWorldGraph:
     levels: list[np.ndarray]
 
     @classmethod
-    def build(cls, vectors: np.ndarray, degree: int = 16, reach: int = 64, batch: int = 512,
+    def build(cls, vectors: np.ndarray, degree: int = 16, reach: int = 48, batch: int = 512,
               seed: int = 11) -> tuple[SmallWorldGraph, np.ndarray]:
         """The graph over ``vectors``, and the row that each of its nodes had in ``vectors``.
 
-        Nodes are inserted in batches that also see each other. ``degree`` neighbours are kept on
-        upper levels, twice as many on the lowest; ``reach`` is the beam width of insertion.
+        ``degree`` neighbours are kept on upper levels, twice as many on the lowest. They are chosen from the
+        ``reach`` nearest nodes of the level, found exactly by products of whole batches, and from the neighbours
+        on the level above, which are farther apart and keep distant groups connected.
         """
         count = len(vectors)
         heights = np.random.default_rng(seed).exponential(1 / np.log(degree), count).astype(int)
@@ -48,52 +49,46 @@ class SmallWorldGraph:
         graph = cls(np.concatenate([plain, even], axis=1), [
             np.full((int((heights >= level).sum()), degree * (1 + (level == 0))), _NONE, np.int32)
             for level in range(heights[0] + 1)])
-        at = 0
-        while at < count:
-            upto = min(count, at + min(batch, max(64, at)))
-            graph._insert(np.arange(at, upto), heights, reach)
-            at = upto
+        for level in range(len(graph.levels) - 1, -1, -1):
+            graph._link_level(level, reach, batch)
         return graph, order
 
-    def _insert(self, nodes: np.ndarray, heights: np.ndarray, reach: int) -> None:
-        rows = self.vectors[nodes]
-        among = rows @ rows.T
-        np.fill_diagonal(among, -np.inf)
-        entry = np.zeros(len(nodes), np.int32)
-        for level in range(len(self.levels) - 1, -1, -1):
-            if nodes[0] > 0:
-                found, near = self.search_level(level, rows, entry, reach if level == 0 else 16)
-                entry = found[:, 0]
-            else:
-                found, near = np.empty((len(nodes), 0), np.int32), np.empty((len(nodes), 0), np.float32)
-            here = np.flatnonzero(heights[nodes] >= level)
-            if not here.size:
-                continue
-            peers = np.broadcast_to(nodes[here].astype(np.int32), (len(here), len(here)))
-            self._link(level, nodes[here].astype(np.int32), np.concatenate([found[here], peers], axis=1),
-                       np.concatenate([near[here], among[np.ix_(here, here)]], axis=1), reach)
-
-    def _link(self, level: int, nodes: np.ndarray, found: np.ndarray, near: np.ndarray, reach: int) -> None:
-        """Choose neighbours of new nodes, and offer the new nodes to these neighbours."""
+    def _link_level(self, level: int, reach: int, batch: int) -> None:
+        """Choose the neighbours of a level's nodes, then offer every node to those that it has chosen."""
         links = self.levels[level]
-        links[nodes] = self._choose(found, near, links.shape[1], reach)
-        takers = links[nodes].reshape(-1)
-        givers = np.repeat(nodes, links.shape[1])[takers != _NONE]
+        rows, above = self.vectors[:len(links)], self.levels[level + 1] if level + 1 < len(self.levels) else links[:0]
+        for at in range(0, len(links), batch):
+            nodes = np.arange(at, min(at + batch, len(links)))
+            near = rows[nodes] @ rows.T
+            near[np.arange(len(nodes)), nodes] = -np.inf
+            width = min(reach, len(links))
+            found = np.argpartition(-near, width - 1, axis=1)[:, :width].astype(np.int32)
+            far = np.full((len(nodes), above.shape[1]), _NONE, np.int32)
+            known = above[at:at + batch]
+            far[:len(known)] = known
+            far[(far[:, :, None] == found[:, None, :]).any(axis=2)] = _NONE
+            found = np.concatenate([found, far], axis=1)
+            near = np.where(found == _NONE, -np.inf, np.take_along_axis(near, np.maximum(found, 0), 1))
+            links[nodes] = self._choose(found, near, links.shape[1], found.shape[1])
+        takers = links.reshape(-1)
+        givers = np.repeat(np.arange(len(links), dtype=np.int32), links.shape[1])[takers != _NONE]
         takers = takers[takers != _NONE]
-        if not takers.size:
-            return
-        order = np.argsort(takers, kind="stable")
+        # A node takes as many offers as it has places; the nearest ones come first.
+        nearness = np.concatenate([np.einsum("ij,ij->i", rows[takers[i:i + 65536]], rows[givers[i:i + 65536]])
+                                   for i in range(0, len(takers), 65536)] or [np.zeros(0)])
+        order = np.lexsort((-nearness, takers))
         takers, givers = takers[order], givers[order]
-        targets, first, offers = np.unique(takers, return_index=True, return_counts=True)
-        offered = np.full((len(targets), offers.max()), _NONE, np.int32)
-        offered[np.repeat(np.arange(len(targets)), offers), np.arange(len(takers)) - np.repeat(first, offers)] = givers
-        for part in range(0, len(targets), 1024):
-            some = targets[part:part + 1024]
-            both = np.concatenate([links[some], offered[part:part + 1024]], axis=1)
+        place = np.arange(len(takers)) - np.searchsorted(takers, takers)
+        offered = np.full_like(links, _NONE)
+        kept = place < links.shape[1]
+        offered[takers[kept], place[kept]] = givers[kept]
+        for at in range(0, len(links), batch):
+            both = np.concatenate([links[at:at + batch], offered[at:at + batch]], axis=1)
             both.sort(axis=1)
-            both[:, 1:][both[:, 1:] == both[:, :-1]] = _NONE  # two new nodes may have chosen each other
-            near = np.einsum("ijk,ik->ij", self.vectors[both], self.vectors[some])
-            links[some] = self._choose(both, np.where(both == _NONE, -np.inf, near), links.shape[1], reach)
+            both[:, 1:][both[:, 1:] == both[:, :-1]] = _NONE
+            near = np.einsum("ijk,ik->ij", self.vectors[both], rows[at:at + batch])
+            offered[at:at + batch] = self._choose(both, np.where(both == _NONE, -np.inf, near), links.shape[1], both.shape[1])
+        links[:] = offered
 
     def _choose(self, found: np.ndarray, near: np.ndarray, degree: int, reach: int) -> np.ndarray:
         """Up to ``degree`` of the candidates: first those nearer to the node than to any chosen before."""
@@ -191,7 +186,7 @@ def _index_shard(key: tuple, rows: pa.Table) -> pa.Table:
     })
 
 
-def build_index(vectors: DataFrame, keep: int, shard_rows: int = 8192, id_col: str = "vec_id",
+def build_index(vectors: DataFrame, keep: int, shard_rows: int = 16_384, id_col: str = "vec_id",
                 vector_col: str = "embedding") -> DataFrame:
     """One row per shard: its graph, its vectors, and up to ``keep`` smallest ids of each vector.
 
@@ -243,7 +238,7 @@ def _search_shard(count: int, reach: int):
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20, reach: int = 128,
-                    shard_rows: int = 8192, query_rows: int = 16_384, id_col: str = "vec_id",
+                    shard_rows: int = 16_384, query_rows: int = 16_384, id_col: str = "vec_id",
                     vector_col: str = "embedding") -> DataFrame:
     """The ``count`` nearest of ``vectors`` that are found for each of ``queries``.
 
