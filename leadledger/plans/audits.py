@@ -96,14 +96,11 @@ def money_text_audit(raw_deals: DataFrame, raw_spend: DataFrame) -> DataFrame:
     Texts are counted first (one row per distinct text and column); both
     readings are computed on those distinct texts only.
     """
-    texts = (
-        raw_deals.select(F.lit("initial_amount_paid").alias("column_name"),
-                         F.col("initial_amount_paid").alias("raw_text"))
-        .unionByName(raw_deals.select(F.lit("offer_total_amount").alias("column_name"),
-                                      F.col("offer_total_amount").alias("raw_text")))
-        .unionByName(raw_spend.select(F.lit("spend").alias("column_name"),
-                                      F.col("spend").alias("raw_text")))
-    )
+    def texts_of(raw: DataFrame, *columns: str) -> DataFrame:
+        return raw.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_text")) for c in columns])))
+
+    texts = texts_of(raw_deals, "initial_amount_paid", "offer_total_amount").unionByName(texts_of(raw_spend, "spend"))
     counted = texts.groupBy("column_name", "raw_text").agg(F.count(F.lit(1)).alias("rows"))
     return counted.select(
         "column_name",
@@ -148,14 +145,10 @@ def call_hidden_duplicates(raw_calls: DataFrame) -> DataFrame:
 def deal_contact_orphans(deals: DataFrame, contacts: DataFrame) -> DataFrame:
     """Cleaned deals with no contact, or whose contact is not a cleaned contact.
 
-    A left anti join on the contact id; adaptive execution splits a skewed
-    contact (the shared switchboard) across tasks.
+    A left anti join on the contact id keeps both, as a null id matches nothing; adaptive
+    execution splits a skewed contact (the shared switchboard) across tasks.
     """
-    missing = deals.where(F.col("contact_name").isNull()).select(
-        "row_seq", "deal_id", "contact_name", F.lit("missing_contact").alias("reason")
-    )
     known = contacts.select(F.col("contact_id").alias("contact_name"))
-    unknown = deals.where(F.col("contact_name").isNotNull()).join(
-        known, "contact_name", "left_anti"
-    ).select("row_seq", "deal_id", "contact_name", F.lit("unknown_contact").alias("reason"))
-    return missing.unionByName(unknown)
+    reason = F.when(F.col("contact_name").isNull(), "missing_contact").otherwise("unknown_contact")
+    return deals.join(known, "contact_name", "left_anti").select(
+        "row_seq", "deal_id", "contact_name", reason.alias("reason"))

@@ -10,7 +10,8 @@
   reworking a share of the lost deals.
 
 Each is a handful of global aggregates over the cleaned tables, combined as
-scalar subqueries into a few result rows.
+scalar subqueries into a few result rows. The hypotheses read the deals once: counts per
+deal and owner are stored, and everything else adds these up.
 """
 
 from __future__ import annotations
@@ -19,8 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.functions import is_lost, pct
-from leadledger.operators.aggregates import conversion_by, money_sum
+from leadledger.operators.aggregates import distinct_deals, money_sum, per_deal_id, rounded_conversion
+from leadledger.plans.reports import deal_sums
 from leadledger.plans.response_time import response_bucket
+from leadledger.schemas import MONEY
+from leadledger.session import stored_once
 
 # Share of lost deals assumed won back by reworking them.
 LOST_RECOVERY_SHARE = 0.05
@@ -50,6 +54,21 @@ def ltv_to_cac(deals: DataFrame, spend: DataFrame) -> DataFrame:
     return one.select(F.inline(F.array(row("first_payment", first), row("offer_total", offer))))
 
 
+def _counts_per_deal(deals: DataFrame) -> tuple[DataFrame, list[str]]:
+    """One stored row per deal id and owner, and the names of its sums."""
+    bucket, named = response_bucket(F.col("sla")), F.col("deal_id").isNotNull()
+    within, over = bucket == "within_60", bucket == "over_60"
+    counted = {
+        "deals": named,
+        "within_deals": within & named, "within_paid": within & F.col("is_paid"),
+        "over_deals": over & named, "over_paid": over & F.col("is_paid"),
+        "lost": is_lost(F.col("lost_reason"), F.col("stage")),
+    }
+    rows = per_deal_id(deals, [F.col("deal_owner_name").alias("owner")],
+                       [*deal_sums(), *[F.count_if(rule).alias(name) for name, rule in counted.items()]])
+    return stored_once(rows), ["revenue", "paid_sum", "paid_rows", *counted]
+
+
 def growth_hypotheses(contacts: DataFrame, deals: DataFrame, spend: DataFrame,
                       lost_recovery_share: float = LOST_RECOVERY_SHARE) -> DataFrame:
     """The revenue metric tree and three budget-free hypotheses with their potential.
@@ -57,33 +76,26 @@ def growth_hypotheses(contacts: DataFrame, deals: DataFrame, spend: DataFrame,
     Rows: ``metric`` rows (value) and ``hypothesis`` rows (extra paid deals and
     extra revenue at the current average first payment).
     """
-    bucket = response_bucket(F.col("sla"))
-    within, over = bucket == "within_60", bucket == "over_60"
-    owners = conversion_by(deals.where(F.col("deal_owner_name").isNotNull()),
-                           [F.col("deal_owner_name").alias("owner")])
+    counts, names = _counts_per_deal(deals)
+    sums = [F.sum(name).alias(name) for name in names]
+    owners = counts.where("owner is not null").groupBy("owner").agg(*sums).select(
+        "deals", rounded_conversion("paid_rows", "deals").alias("conversion_pct"))
     benchmark = owners.agg(F.avg("conversion_pct")).scalar()
     owner_gap = owners.agg(
         F.sum(F.when(F.col("conversion_pct") < benchmark,
                      F.col("deals") * (benchmark - F.col("conversion_pct")) / 100.0)).alias("gap")
     ).scalar()
-    one = deals.agg(
-        F.count_distinct("deal_id").alias("leads"),
-        F.count_distinct(F.when(F.col("is_paid"), F.col("deal_id"))).alias("buyers"),
-        money_sum("initial_amount_paid").alias("revenue"),
-        F.avg(F.when(F.col("is_paid"), F.col("initial_amount_paid").cast("double"))).alias("arpu"),
-        F.count(F.when(within, F.col("deal_id"))).alias("within_deals"),
-        F.count_if(within & F.col("is_paid")).alias("within_paid"),
-        F.count(F.when(over, F.col("deal_id"))).alias("over_deals"),
-        F.count_if(over & F.col("is_paid")).alias("over_paid"),
-        F.count_if(is_lost(F.col("lost_reason"), F.col("stage"))).alias("lost"),
-    ).select(
+    leads, buyers = distinct_deals()
+    one = per_deal_id(counts, measures=sums).agg(leads.alias("leads"), buyers.alias("buyers"), *sums).select(
         "*",
+        _ratio(F.col("paid_sum"), F.col("paid_rows")).alias("arpu"),
         contacts.agg(F.count(F.lit(1))).scalar().alias("_contacts"),
         spend.agg(money_sum("spend")).scalar().alias("_spend"),
         owner_gap.alias("_owner_gap"),
     )
     n_contacts = F.col("_contacts")
     total_spend = F.col("_spend")
+    revenue = F.coalesce("revenue", F.lit(0)).cast(MONEY)
     arpu = F.coalesce(F.col("arpu"), F.lit(0.0))
     conversion = pct(F.col("buyers"), F.col("leads"), 0.0)
     cr_within = _ratio(F.col("within_paid"), F.col("within_deals"))
@@ -112,9 +124,9 @@ def growth_hypotheses(contacts: DataFrame, deals: DataFrame, spend: DataFrame,
         metric("conversion_pct", conversion),
         metric("buyers", F.col("buyers")),
         metric("arpu", arpu),
-        metric("revenue", F.col("revenue")),
+        metric("revenue", revenue),
         metric("spend", total_spend),
-        metric("romi_pct", pct(F.col("revenue") - total_spend, total_spend, 0.0)),
+        metric("romi_pct", pct(revenue - total_spend, total_spend, 0.0)),
         metric("cac", _ratio(total_spend, F.col("buyers"))),
         hypothesis("answer_within_60", h1,
                    "deals answered after 60 minutes convert at the within-60 rate"),

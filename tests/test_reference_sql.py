@@ -58,3 +58,13 @@ ODD = [
 @pytest.mark.parametrize("name", ODD)
 def test_matches_reference_sql_on_odd_rows(spark, odd_tables, duck_odd, name):
     _check(spark, odd_tables, duck_odd, name)
+
+
+def test_full_run_writes_the_rows_of_each_report(spark, small_tables, duck_small):
+    index = runs.full_analysis_run(spark, small_tables).collect()
+    known = [r for r in index if r.report_name in QUERIES]
+    assert len(index) == 24 and len(known) >= 20
+    for r in known:
+        written = spark.read.parquet(r.path).collect()
+        assert len(written) == r.rows
+        assert_same_rows(written, duck_small.execute(reference_sql(r.report_name)).fetchall(), r.report_name)

@@ -104,8 +104,26 @@ def test_ltv_to_cac_by_hand(spark):
     assert rows["offer_total"].ltv_to_cac == pytest.approx(25.0)
 
 
-def test_growth_hypotheses_rows(spark, small_tables):
-    rows = runs.growth_hypotheses(spark, small_tables).collect()
-    kinds = {(r.row_kind, r.name) for r in rows}
-    assert ("hypothesis", "answer_within_60") in kinds and ("metric", "revenue") in kinds
-    assert all(r.extra_paid >= 0 for r in rows if r.row_kind == "hypothesis")
+def test_growth_hypotheses_by_hand(spark):
+    # Ann converts 2 of 4 deals, Bob 1 of 1; the deal without owner and D4's second row count for the totals only.
+    rows = [("D1", "Ann", "00:10:00", True, 100), ("D2", "Ann", "00:20:00", True, 300), ("D3", "Ann", "02:00:00", False, 0),
+            ("D4", "Ann", "03:00:00", False, 0), ("D5", "Bob", "04:00:00", True, 200), ("D4", None, None, False, 0)]
+    deals = spark.createDataFrame(rows, "deal_id string, deal_owner_name string, sla string, is_paid boolean, amount int").select(
+        "*", F.col("amount").cast("decimal(18,2)").alias("initial_amount_paid"),
+        F.when(F.col("deal_id") == "D3", "Lost").otherwise("Call Delayed").alias("stage"), F.lit(None).cast("string").alias("lost_reason"))
+    spend = spark.createDataFrame([(150,)], "spend int").select(F.col("spend").cast("decimal(18,2)"))
+    found = {r.name: r for r in growth.growth_hypotheses(spark.range(10), deals, spend, 0.5).collect()}
+    values = {name: r.value for name, r in found.items() if r.row_kind == "metric"}
+    assert values == pytest.approx({
+        "contacts": 10, "leads": 5, "contact_to_lead_pct": 50, "conversion_pct": 60, "buyers": 3, "arpu": 200, "revenue": 600,
+        "spend": 150, "romi_pct": 300, "cac": 50})
+    extra = {name: (r.extra_paid, r.extra_revenue) for name, r in found.items() if r.row_kind == "hypothesis"}
+    # Late answers: 3 deals at 1/3 instead of 1. Owners: Ann's 4 deals at 75 % instead of 50 %.
+    assert extra["answer_within_60"] == pytest.approx((2, 400))
+    assert extra["owners_to_benchmark"] == pytest.approx((1, 200))
+    assert extra["rework_lost_deals"] == pytest.approx((0.3, 60))
+
+
+def test_growth_hypotheses_read_deals_once_and_do_not_multiply_rows(spark, small_tables):
+    plan = runs.growth_hypotheses(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan and "crm_deals" not in plan
