@@ -50,10 +50,17 @@ _DIGIT_GROUP = re.compile(r"[0-9]++")
 _WORDLIKE = re.compile(r"[a-z]{5}")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
-#: Words that announce personal data, looked for before a span.
-GAZETTEER = re.compile(
-    r"\b(?:account|api|auth|bearer|call|card|contact|credential|fax|iban|id|key|login|mail|mobile|"
-    r"passport|passwd|password|phone|pin|pwd|secret|ssn|tel|telephone|token|user)\b", re.IGNORECASE)
+#: Words that announce personal data, looked for before a span, by language.
+ANNOUNCING = {
+    "en": "account api auth bearer call card contact credential fax iban id key login mail mobile passport passwd "
+          "password phone pin pwd secret ssn tel telephone token user",
+    "de": "anruf ausweis benutzer handy karte kartennummer kennwort konto kontonummer kontakt mobil passwort "
+          "personalausweis reisepass rufnummer schlüssel telefon telefonnummer",
+    "fr": "appel appeler appelez carte clé compte courriel identifiant passe passeport portable secret téléphone utilisateur",
+    "es": "clave contacto contraseña correo cuenta dni llamada llame móvil nif pasaporte tarjeta teléfono usuario",
+}
+GAZETTEER = re.compile(rf"\b(?:{'|'.join(sorted({w for words in ANNOUNCING.values() for w in words.split()}))})\b",
+                       re.IGNORECASE)
 _REACH = 24  # characters before a span in which gazetteer words count
 _LEAST_KEY, _LEAST_CODE = 16, 8  # characters
 _LEAST_NUMBER = 7  # digits, as in local telephone numbers

@@ -63,6 +63,14 @@ def simhash(text: Column, size: int = 3) -> Column:
     return fingerprints(text)
 
 
+def _with_group(distinct: DataFrame) -> DataFrame:
+    """``distinct`` fingerprints with ``group``: the same number for all that links connect."""
+    links = near_fingerprints(distinct.select(F.col("fingerprint").alias("id"), "fingerprint"))
+    components = connected_components(links)
+    return distinct.join(components, F.col("fingerprint") == F.col("node"), "left").withColumn(
+        "group", F.coalesce("component", "fingerprint")).drop("node", "component")
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = 3, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """``id_col``, ``fingerprint`` (bigint) and ``component_id`` of every document.
@@ -70,15 +78,15 @@ def near_duplicate_groups(docs: DataFrame, size: int = 3, id_col: str = "doc_id"
     Documents whose fingerprints differ in at most two bits are linked; ``component_id`` is the
     smallest id that can be reached over links. Equal fingerprints are reduced to one
     row first, so a large group of copies costs no more than one text. Null and empty
-    texts have fingerprint zero and are linked like others. Repeated rows stay; an empty table
+    texts have fingerprint zero and are linked like others. Documents without id link others too, and a
+    group of nothing else has a null ``component_id``. Repeated rows stay; an empty table
     gives an empty one; other columns are not read.
     """
     prints = settle(docs.select(F.col(id_col).alias("id"), simhash(F.col(text_col), size)
                                 .alias("fingerprint")))
-    distinct = settle(prints.groupBy("fingerprint").agg(F.min("id").alias("id")))
-    components = connected_components(near_fingerprints(distinct))
-    groups = distinct.join(components, F.col("id") == F.col("node"), "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component_id"))
+    grouped = _with_group(settle(prints.groupBy("fingerprint").agg(F.min("id").alias("id"))))
+    smallest = grouped.groupBy("group").agg(F.min("id").alias("component_id"))
+    groups = grouped.join(smallest, "group").select("fingerprint", "component_id")
     return prints.join(groups, "fingerprint").select(
         F.col("id").alias(id_col), "fingerprint", "component_id")
 
@@ -95,8 +103,6 @@ def drop_near_duplicates(docs: DataFrame, size: int = 3, id_col: str = "doc_id",
     id_of = F.col(f"doc.`{id_col}`")
     distinct = settle(rows.groupBy("fingerprint").agg(F.min(F.struct(
         id_of.isNull().alias("unnamed"), id_of.alias("id"), F.col("key"))).alias("first")))
-    components = connected_components(near_fingerprints(distinct.select(F.col("fingerprint").alias("id"), "fingerprint")))
-    kept = (distinct.join(components, F.col("fingerprint") == F.col("node"), "left")
-            .groupBy(F.coalesce("component", "fingerprint")).agg(F.min("first").alias("first")).select("first.key"))
+    kept = _with_group(distinct).groupBy("group").agg(F.min("first").alias("first")).select("first.key")
     # Hashing the small side spares a sort of whole texts.
     return rows.join(kept.hint("shuffle_hash"), "key", "left_semi").select("doc.*")

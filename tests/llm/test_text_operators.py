@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from itertools import permutations
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ import sentencepiece
 import xxhash
 from tokenizers import Tokenizer
 
-from leadledger.llm.personal_data import find_personal_data, mask_personal_data, strict_spans
+from leadledger.llm.personal_data import find_personal_data, find_spans, mask_personal_data, strict_spans
 from leadledger.llm.quality_classifier import classify_quality, votes_on
 from leadledger.llm.sentencepiece_codec import PieceCodec
 from leadledger.llm.simhash_dedup import near_duplicate_groups, text_fingerprint
@@ -78,6 +79,18 @@ def test_fingerprints_and_groups(spark):
     assert {r.doc_id: r.component_id for r in groups.collect()} == {3: 3, 7: 3, 8: 8, 9: 8, 5: 5}
 
 
+def test_documents_without_id_link_others(spark):
+    draw = random.Random(2)
+    start = " ".join(draw.choice(["river", "market", "bread", "walk", "green", "hill"]) + str(draw.randint(0, 99)) for _ in range(300))
+    texts = {text_fingerprint(t): t for t in (f"{start} end{i}" for i in range(60))}
+    apart = lambda a, b: ((a ^ b) % (1 << 64)).bit_count()
+    first, between, last = next((a, b, c) for a, b, c in permutations(texts, 3)
+                                if apart(a, b) <= 2 and apart(b, c) <= 2 < apart(a, c))
+    rows = [(5, texts[first], None), (None, texts[between], None), (9, texts[last], None), (None, "on its own here", None)]
+    groups = near_duplicate_groups(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in groups) == [(0, 0), (0, 5), (5, 5), (9, 5)]
+
+
 PATTERNS = (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]")
 
@@ -101,6 +114,16 @@ def test_strict_spans_equal_the_plain_patterns():
             assert strict_spans(text) == _plain_spans(text)
 
 
+def test_announcing_words_of_four_languages_count():
+    # Made-up numbers.
+    announced = ["my phone 55501234", "Meine Telefonnummer: 55501234", "Appelez le téléphone 55501234", "Mi teléfono móvil es 55501234",
+                 "KONTONUMMER 55501234", "Contraseña 55501234"]
+    plain = ["in total 55501234 people", "insgesamt 55501234 Leute", "en tout 55501234 personnes", "en total 55501234 casas"]
+    known = lambda text: [votes[1] for _, _, _, votes in find_spans(text)]
+    assert [known(t) for t in announced] == [["1"]] * len(announced)
+    assert [known(t) for t in plain] == [["0"]] * len(plain)
+
+
 def test_personal_data_is_found_and_masked(spark):
     # Names, numbers and the key are made up for the test.
     rows = [(1, "write to ann@mail.example.com now", "x"), (2, None, "x"), (3, "plain words only", "x"),
