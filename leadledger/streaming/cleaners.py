@@ -1,7 +1,7 @@
 """Structured Streaming versions of the cleaners and the live dashboards.
 
-New export files land in a folder; each stream picks them up with the file
-source (``pathGlobFilter`` selects one export's files) and a
+New exports land in a folder, as files or as folders of part files; each stream
+picks up those of its own table by name with the file source, and a
 ``foreachBatch`` sink keeps a cleaned table that always equals a batch clean
 of every row seen so far:
 
@@ -42,13 +42,15 @@ from leadledger.streaming.dashboard import update_dashboard
 
 def read_export_stream(spark: SparkSession, folder: str, name: str, file_glob: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the export files of one raw table from ``folder`` (declared all-text schema)."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[name]).option(
-        "pathGlobFilter", file_glob or f"{name}*.parquet"
-    )
+    """Stream the exports of one raw table from ``folder`` (declared all-text schema).
+
+    ``file_glob`` matches files, or folders whose part files make up one export.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # A filter on file names would miss the part files of a folder.
+    return reader.parquet(f"{folder.rstrip('/')}/{file_glob or f'{name}*.parquet'}")
 
 
 def _start(stream: DataFrame, sink, checkpoint: str, available_now: bool,

@@ -109,6 +109,20 @@ def test_dashboard_stream_equals_batch_dashboard(spark, odd_tables, scratch_dir)
     assert_same_rows(got.collect(), reports.kpi_dashboard(deals, spend).collect(), "dashboard")
 
 
+def test_streams_read_exports_stored_as_folders(spark, odd_tables, scratch_dir):
+    folder = os.path.join(scratch_dir, "exports")
+    for name in ("crm_deals", "ad_spend"):
+        os.makedirs(os.path.join(folder, f"{name}.parquet"))
+        table = pq.read_table(os.path.join(odd_tables, f"{name}.parquet"))
+        half = table.num_rows // 2
+        for k, piece in enumerate((table.slice(half), table.slice(0, half))):
+            pq.write_table(piece, os.path.join(folder, f"{name}.parquet", f"part-{k}.parquet"))
+    cleaners.kpi_dashboard_stream(spark, folder, scratch_dir, os.path.join(scratch_dir, "cp")).awaitTermination()
+    deals = cleaning.enrich_deals(cleaning.clean_deals(read_raw(spark, odd_tables, "crm_deals")))
+    expected = reports.kpi_dashboard(deals, cleaning.clean_spend(read_raw(spark, odd_tables, "ad_spend")))
+    assert_same_rows(read_stored(spark, os.path.join(scratch_dir, "dashboard")).collect(), expected.collect(), "kpi")
+
+
 def test_merging_ranges_in_any_order_and_twice(spark, odd_tables, scratch_dir):
     raw = read_raw(spark, odd_tables, "crm_deals")
     valid = cleaning.type_deals(raw)
