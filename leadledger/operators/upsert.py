@@ -24,7 +24,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -95,7 +95,8 @@ def _put(spark: SparkSession, pending: str, path: str, bucket_bytes: int = BUCKE
     buckets, mode = int(number) or LEAST_BUCKETS, "static" if extent == "all" else "dynamic"
     while number == "0" and buckets * bucket_bytes < stored_bytes(spark, pending):
         buckets *= 2
-    (rows.withColumn(BUCKETS, F.lit(buckets)).withColumn(BUCKET, bucket_of(buckets)).repartition(BUCKET)
+    # Small buckets get one file each; adaptive execution splits large ones over several tasks.
+    (rows.withColumn(BUCKETS, F.lit(buckets)).withColumn(BUCKET, bucket_of(buckets)).hint("rebalance", F.col(BUCKET))
      .write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(BUCKETS, BUCKET).parquet(path))
 
 
@@ -150,20 +151,24 @@ def merge_rows(
     ignore: Sequence[str] = (),
     order_col: str | None = "row_seq",
     bucket_bytes: int = BUCKET_BYTES,
+    keep_group: Column | None = None,
 ) -> list[int] | None:
     """Merge ``rows`` into the table at ``path``; returns the buckets written, None for all.
 
     With ``order_col``, duplicates (equal outside ``ignore`` and ``order_col``)
     keep their first row; without it, the table is a set of distinct rows. Columns that only the new
     rows or only the stored ones have are null in the others; a column of another type is refused.
+    New rows whose group fails ``keep_group`` are left out, as in :func:`keep_first`.
     """
+    if keep_group is not None and order_col is None:
+        raise ValueError("keep_group needs an order column")
     finish_replacements(spark, path)
     size, buckets = stored_bytes(spark, path), stored_buckets(spark, path)
     stored = read_buckets(spark, path, None) if size else None
     rows = _aligned(rows, stored)
-    first = lambda df: df.distinct() if order_col is None else keep_first(df, list(ignore), order_col)
+    first = lambda df, keep=None: df.distinct() if order_col is None else keep_first(df, list(ignore), order_col, keep)
     keys = rows.columns if order_col is None else value_columns(rows, ignore, order_col)
-    fresh = with_hash(first(rows), keys).persist()
+    fresh = with_hash(first(rows, keep_group), keys).persist()
     try:
         if stored is None:
             replace_rows(fresh, path, bucket_bytes=bucket_bytes)
@@ -174,8 +179,11 @@ def merge_rows(
             return touched
         if not buckets or size > 2 * buckets * bucket_bytes or set(fresh.columns) - set(stored.columns):
             buckets, touched = 0, None
-        old = read_buckets(spark, path, touched).drop(BUCKET)
-        replace_rows(first(old.unionByName(fresh, allowMissingColumns=True)), path, buckets, bucket_bytes)
+        both = read_buckets(spark, path, touched).drop(BUCKET).unionByName(fresh, allowMissingColumns=True)
+        # Either side has one row per group, so there is nothing to drop before the shuffle. Rows meet by
+        # their hash, which also leads the sort: it tells nearly all groups apart without reading texts.
+        both = both.select(HASH, *[F.col(f"`{c}`") for c in both.columns if c != HASH]).repartition(HASH)
+        replace_rows(first(both), path, buckets, bucket_bytes)
         return touched
     finally:
         fresh.unpersist()

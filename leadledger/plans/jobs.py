@@ -203,10 +203,14 @@ def merge_deals_export(spark: SparkSession, raw_export: DataFrame, table_path: s
     export is typed and chronology-filtered like the batch cleaner, then
     merged keep-first per duplicate group. Merging an export twice, or
     rerunning a merge that stopped part-way, changes nothing.
+
+    Typing is the costly part, and an export may lie in a single file block;
+    so its rows are first spread over all tasks. The chronology rule is
+    applied per duplicate group: as a filter it would read both dates twice.
     """
-    typed = cleaning.type_deals(raw_export)
-    valid = typed.where(cleaning.chronology_ok(F.col("created_time"), F.col("closing_date")))
-    upsert.merge_rows(spark, valid, table_path, DEAL_IDS)
+    typed = cleaning.type_deals(raw_export.repartition("row_seq"))
+    upsert.merge_rows(spark, typed, table_path, DEAL_IDS,
+                      keep_group=cleaning.chronology_ok(F.col("created_time"), F.col("closing_date")))
 
 
 def read_merged_deals(spark: SparkSession, table_path: str) -> DataFrame:

@@ -7,7 +7,11 @@ from pathlib import Path
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from leadledger.operators import upsert
+from leadledger.plans import jobs
+from leadledger.schemas import RAW_DEALS
 
 
 def _rows(spark, numbers):
@@ -63,3 +67,33 @@ def test_buckets_grow_and_small_merges_stay_small(spark, scratch_dir):
     assert upsert.stored_buckets(spark, path) == buckets
     assert _stored(spark, path) == [(n, "x", n) for n in range(20_003)]
     assert merge(part(0, 0)) == []
+
+
+def test_an_export_in_one_block_is_typed_by_many_tasks(spark, scratch_dir, monkeypatch):
+    # Deals made up for the test; every tenth closes before it was created.
+    made = {"row_seq": F.col("id"), "deal_id": F.concat(F.lit("d"), "id"), "created_time": F.lit("05.03.2024 10:00"),
+            "closing_date": F.when(F.col("id") % 10 == 0, "01.03.2024").otherwise("09.03.2024"),
+            "contact_name": F.concat(F.lit("c"), "id")}
+    columns = [made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in RAW_DEALS]
+    spark.range(0, 400, 1, 1).select(*columns).write.parquet(f"{scratch_dir}/export")
+    merge, tasks = upsert.merge_rows, []
+
+    def watched(session, rows, *args, **options):
+        tasks.append(rows.select(F.spark_partition_id()).distinct().count())
+        return merge(session, rows, *args, **options)
+
+    monkeypatch.setattr(upsert, "merge_rows", watched)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")  # else so few rows would share one task
+    try:
+        jobs.merge_deals_export(spark, spark.read.schema(RAW_DEALS).parquet(f"{scratch_dir}/export"), f"{scratch_dir}/deals")
+    finally:
+        spark.conf.unset(setting)
+    assert tasks[0] > 1
+    stored = jobs.read_merged_deals(spark, f"{scratch_dir}/deals")
+    assert sorted(r[0] for r in stored.select("row_seq").collect()) == [n for n in range(400) if n % 10]
+
+
+def test_groups_can_only_be_left_out_where_the_first_row_is_kept(spark, scratch_dir):
+    with pytest.raises(ValueError, match="order column"):
+        upsert.merge_rows(spark, _rows(spark, range(3)), f"{scratch_dir}/table", order_col=None, keep_group=F.lit(True))
